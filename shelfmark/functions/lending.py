@@ -108,4 +108,4 @@ def month_range(year: int, month: int) -> tuple[Column, Column]:
 
 def trimmed_length(text: Column | str) -> Column:
     """Characters of a text after trailing spaces (U+0020 only) are removed."""
-    return F.length(F.regexp_replace(_col(text), " +$", ""))
+    return F.length(F.rtrim(_col(text)))
