@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import reports
+from shelfmark.plans import circulation, described, estimates, quality, reports
 from shelfmark.sources.catalog import load_tables
 
 
@@ -71,3 +71,159 @@ def avg_loans_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def richest_authors(spark: SparkSession, root: str) -> DataFrame:
     return reports.richest_authors(load_tables(spark, root))
+
+
+def missing_required_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_required_values(load_tables(spark, root))
+
+
+def overlong_text_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.overlong_text_values(load_tables(spark, root))
+
+
+def duplicate_loan_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_loan_ids(load_tables(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(load_tables(spark, root))
+
+
+def invalid_gender_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_gender_names(load_tables(spark, root))
+
+
+def invalid_book_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_book_types(load_tables(spark, root))
+
+
+def invalid_authorship_roles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_authorship_roles(load_tables(spark, root))
+
+
+def loan_date_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.loan_date_violations(load_tables(spark, root))
+
+
+def loan_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.loan_limit_violations(load_tables(spark, root))
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_summary(load_tables(spark, root))
+
+
+def science_book_main_authors(spark: SparkSession, root: str) -> DataFrame:
+    return described.science_book_main_authors(load_tables(spark, root))
+
+
+def december_book_loans_exact(spark: SparkSession, root: str) -> DataFrame:
+    return described.december_book_loans_exact(load_tables(spark, root))
+
+
+def art_books_by_country_authors(spark: SparkSession, root: str) -> DataFrame:
+    return described.art_books_by_country_authors(load_tables(spark, root))
+
+
+def member_late_fees(spark: SparkSession, root: str) -> DataFrame:
+    return described.member_late_fees(load_tables(spark, root))
+
+
+def second_book_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return described.second_book_per_country(load_tables(spark, root))
+
+
+def avg_loans_per_copy_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return described.avg_loans_per_copy_by_country(load_tables(spark, root))
+
+
+def author_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return described.author_cohorts(load_tables(spark, root))
+
+
+def richest_authors_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return described.richest_authors_numeric(load_tables(spark, root))
+
+
+def library_circulation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.library_circulation_summary(load_tables(spark, root))
+
+
+def overdue_loan_details(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.overdue_loan_details(load_tables(spark, root))
+
+
+def copies_never_lent(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.copies_never_lent(load_tables(spark, root))
+
+
+def books_without_copies(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.books_without_copies(load_tables(spark, root))
+
+
+def members_without_loans(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.members_without_loans(load_tables(spark, root))
+
+
+def shared_country_names(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.shared_country_names(load_tables(spark, root))
+
+
+def namesake_members(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.namesake_members(load_tables(spark, root))
+
+
+def monthly_loans_by_library(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.monthly_loans_by_library(load_tables(spark, root))
+
+
+def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.top_titles_per_genre(load_tables(spark, root))
+
+
+def library_genre_mix(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.library_genre_mix(load_tables(spark, root))
+
+
+def author_catalogue_summary(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.author_catalogue_summary(load_tables(spark, root))
+
+
+def loans_by_author_country(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.loans_by_author_country(load_tables(spark, root))
+
+
+def loan_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.loan_length_profile(load_tables(spark, root))
+
+
+def member_borrowing_summary(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.member_borrowing_summary(load_tables(spark, root))
+
+
+def fee_rate_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.fee_rate_calendar(load_tables(spark, root))
+
+
+def late_arriving_loans(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.late_arriving_loans(load_tables(spark, root))
+
+
+def library_outstanding_fees(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.library_outstanding_fees(load_tables(spark, root))
+
+
+def outstanding_fee_history(spark: SparkSession, root: str) -> DataFrame:
+    return circulation.outstanding_fee_history(load_tables(spark, root))
+
+
+def approx_readers_per_title(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_readers_per_title(load_tables(spark, root))
+
+
+def approx_loan_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_loan_length_quantiles(load_tables(spark, root))
+
+
+def approx_monthly_borrowers_per_library(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_monthly_borrowers_per_library(load_tables(spark, root))
