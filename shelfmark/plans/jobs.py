@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import circulation, described, estimates, quality, reports
+from shelfmark.plans import (admission, circulation, described, estimates, lending, quality,
+                             reports)
 from shelfmark.sources.catalog import load_tables
 
 
@@ -227,3 +228,23 @@ def approx_loan_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_borrowers_per_library(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_monthly_borrowers_per_library(load_tables(spark, root))
+
+
+def reading_material_flags(spark: SparkSession, root: str) -> DataFrame:
+    return lending.reading_material_flags(load_tables(spark, root))
+
+
+def late_fee_rates(spark: SparkSession, root: str) -> DataFrame:
+    return lending.late_fee_rates(load_tables(spark, root))
+
+
+def borrow_books(spark: SparkSession, root: str) -> DataFrame:
+    return lending.borrow_books(load_tables(spark, root))
+
+
+def loan_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return lending.loan_receipts(load_tables(spark, root))
+
+
+def concurrent_loan_limit(spark: SparkSession, root: str) -> DataFrame:
+    return admission.concurrent_loan_limit(load_tables(spark, root))
