@@ -41,7 +41,8 @@ def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
     """Feed rows with row id, arrival key and the rules that ignore earlier rows."""
     copies = t.book_instances.select("instance_id", F.lit(True).alias("_copy"))
     users = t.users.select("user_id", F.lit(True).alias("_user"))
-    rows = with_arrival_key(feed.select(*LOAN_COLUMNS))
+    extra = [c for c in feed.columns if c == "_prior"]
+    rows = with_arrival_key(feed.select(*LOAN_COLUMNS, *extra))
     return (rows.join(copies, "instance_id", "left").join(users, "user_id", "left")
             .withColumn("due_before", F.coalesce(F.col("due_date") < F.col("loan_date"),
                                                  F.lit(False)))
@@ -69,15 +70,50 @@ def _decide(flagged: DataFrame, accepted_ids: DataFrame, limited: F.Column,
     taken = accepted.select("loan_id", F.col("arrival").alias("_taken_at"))
     rows = flagged.join(taken, "loan_id", "left")
     rows = rows.join(extra, on, "left")
+    if "_prior" in rows.columns:
+        rows = rows.filter(~F.col("_prior"))
     taken_before = F.coalesce(F.col("_taken_at") < F.col("arrival"), F.lit(False))
     reason = _reason(F.coalesce(limited, F.lit(False)), taken_before)
     return (rows.withColumn("reason", reason)
             .select(*LOAN_COLUMNS, F.col("reason").isNull().alias("accepted"), "reason"))
 
 
-def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = None) -> DataFrame:
-    """One decision per feed row, repeats included, under the lifetime limit."""
-    flagged = flag_order_independent_rules(t.book_loans if feed is None else feed, t)
+def with_prior_loans(feed: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """The feed plus the earlier accepted loans that can affect its decisions.
+
+    Those are the earlier loans of the feed's members and the earlier loans
+    holding one of its loan ids, marked ``_prior``. Every one of them arrived
+    before the feed's rows.
+    """
+    rows = feed.select(*LOAN_COLUMNS).withColumn("_prior", F.lit(False))
+    if prior is None:
+        return rows
+    prior = prior.select(*LOAN_COLUMNS)
+    relevant = (prior.join(feed.select("user_id").distinct(), "user_id", "left_semi")
+                .unionByName(prior.join(feed.select("loan_id").distinct(), "loan_id",
+                                        "left_semi"))
+                .distinct())
+    return rows.unionByName(relevant.withColumn("_prior", F.lit(True)))
+
+
+def _mark_prior(flagged: DataFrame) -> DataFrame:
+    """Earlier accepted loans pass every order-independent rule, as they did then."""
+    flags = ["due_before", "missing", "unknown_instance", "unknown_user"]
+    out = flagged
+    for f in flags:
+        out = out.withColumn(f, F.col(f) & ~F.col("_prior"))
+    return out.withColumn("candidate", F.col("candidate") | F.col("_prior"))
+
+
+def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = None,
+                prior: DataFrame | None = None) -> DataFrame:
+    """One decision per feed row, repeats included, under the lifetime limit.
+
+    ``prior`` holds loans accepted before the feed (a loan table being
+    extended); decisions then continue from it.
+    """
+    rows = with_prior_loans(t.book_loans if feed is None else feed, prior)
+    flagged = _mark_prior(flag_order_independent_rules(rows, t))
     accepted_ids = accepted_rows_lifetime(
         flagged.select(ROW_ID, "arrival", "user_id", "loan_id", "loan_date", "due_date",
                        "candidate"), limit)

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import (admission, circulation, described, estimates, lending, quality,
-                             reports)
-from shelfmark.sources.catalog import load_tables
+import os
+
+from shelfmark.plans import (admission, circulation, described, estimates, lending, maintenance,
+                             publishing, quality, reports)
+from shelfmark.session import scratch_path
+from shelfmark.sources.catalog import load_tables, table_glob
+from shelfmark.streaming import loans as streams
 
 
 def author_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -248,3 +252,77 @@ def loan_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def concurrent_loan_limit(spark: SparkSession, root: str) -> DataFrame:
     return admission.concurrent_loan_limit(load_tables(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write. Each writes under a fresh folder in the session's shared
+# checkpoint location and returns what it wrote.
+
+def admit_loans(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "admit-loans")
+    decisions = admission.admit_loans(load_tables(spark, root))
+    return admission.run_admission(decisions, os.path.join(base, "loans"),
+                                   os.path.join(base, "quarantine"))
+
+
+def admit_loans_concurrent(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "admit-loans-concurrent")
+    decisions = admission.admit_loans_concurrent(load_tables(spark, root))
+    return admission.run_admission(decisions, os.path.join(base, "loans"),
+                                   os.path.join(base, "quarantine"))
+
+
+def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "catalogue")
+    return maintenance.load_catalogue(spark, root, os.path.join(base, "tables"),
+                                      os.path.join(base, "quarantine"))
+
+
+def retype_country_salary(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.retype_country_salary(spark, root, scratch_path(spark, "countries"))
+
+
+def evolve_authors_columns(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.evolve_authors_columns(spark, root, scratch_path(spark, "authors"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.publish_reports(load_tables(spark, root), scratch_path(spark, "reports"))
+
+
+# ---------------------------------------------------------------------------
+# Streams, run over the whole feed until it is drained.
+
+def admit_loans_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "admit-loans-stream")
+    loans = os.path.join(base, "loans")
+    streams.run_to_end(streams.admit_loans_stream(
+        spark, table_glob(root, "book_loans"), load_tables(spark, root), loans,
+        os.path.join(base, "quarantine"), os.path.join(base, "checkpoint")))
+    return streams.read_loan_table(spark, loans)
+
+
+def borrow_books_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "borrow-books-stream")
+    decisions = os.path.join(base, "decisions")
+    streams.run_to_end(streams.borrow_books_stream(
+        spark, table_glob(root, "borrow_requests"), load_tables(spark, root), decisions,
+        os.path.join(base, "loans"), os.path.join(base, "checkpoint")))
+    return streams.read_decisions(spark, decisions)
+
+
+def dedup_loan_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "dedup-loan-feed")
+    output = os.path.join(base, "loans")
+    streams.run_to_end(streams.dedup_loan_feed_stream(
+        spark, table_glob(root, "book_loans"), output, os.path.join(base, "checkpoint")))
+    return streams.read_first_loans(spark, output)
+
+
+def daily_loans_per_library_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "daily-loans")
+    output = os.path.join(base, "counts")
+    streams.run_to_end(streams.daily_loans_per_library_stream(
+        spark, table_glob(root, "book_loans"), load_tables(spark, root), output,
+        os.path.join(base, "checkpoint")))
+    return streams.read_daily_loans(spark, output)

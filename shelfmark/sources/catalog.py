@@ -122,6 +122,12 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+def table_glob(root: str, table: str) -> str:
+    """A glob matching exactly ``root/table.parquet``, usable as a file-stream source."""
+    path = table_path(root, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, table: str, retype: bool = True) -> DataFrame:
     """Read ``root/table.parquet`` under its declared schema.
 
