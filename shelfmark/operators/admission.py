@@ -12,8 +12,8 @@ decomposed so that Spark does almost all of the work in parallel:
   expressions.
 * The remaining *candidates* interact only through their member and their
   loan id. Candidates whose loan id occurs once depend only on their member.
-* Each member's candidates are folded in arrival order by ``applyInPandas``
-  (state: the member's accepted loans). A candidate sharing its loan id
+* Each member's candidates are folded in arrival order by ``mapInPandas``
+  over partitions sorted by member (state: the member's accepted loans). A candidate sharing its loan id
   with another member's earlier, still undecided candidate waits for the
   next round; rows of one member are decided in order. Every round decides
   at least the globally earliest undecided row, so the loop ends, and in
@@ -48,55 +48,83 @@ _FOLD_SCHEMA = T.StructType([T.StructField(ROW_ID, T.LongType()),
 
 
 def _fold_factory(rule: str, limit: int):
-    """The per-member fold, applied to one member's rows sorted by arrival."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(PLACE)
-        status = pdf["status"].to_numpy(dtype=object).copy()
-        member = not bool(pdf[GROUP_NULL].iloc[0])
-        loan_ids = pdf["loan_id"].to_numpy()
-        loan_days = pdf["loan_day"].to_numpy()
-        due_days = pdf["due_day"].to_numpy()
-        candidate = pdf["candidate"].to_numpy()
-        shared = pdf["shared"].to_numpy()
-        taken_before = pdf["taken_before"].to_numpy()
-        pending_before = pdf["pending_before"].to_numpy()
+    """The per-member fold over rows sorted by (group, arrival place).
+
+    It runs under ``mapInPandas`` on partitions sorted by group, walking the
+    Arrow batches of a partition in order and keeping the current group's
+    state across batch boundaries, so memory stays bounded by a batch and no
+    Python call is made per group.
+    """
+
+    def fold(batches):
+        current = None
         count = 0
         open_dues: list[int] = []  # the largest due days of accepted rows, at most `limit`
         taken: set = set()
-        for i in range(len(status)):
-            s = status[i]
-            if s != UNDECIDED:
-                if s == ACCEPTED:
+        stopped = False
+        for pdf in batches:
+            status = pdf["status"].to_numpy(dtype=object).copy()
+            g_null = pdf[GROUP_NULL].to_numpy()
+            g_id = pdf[GROUP_ID].to_numpy()
+            loan_ids = pdf["loan_id"].to_numpy()
+            loan_days = pdf["loan_day"].to_numpy()
+            due_days = pdf["due_day"].to_numpy()
+            candidate = pdf["candidate"].to_numpy()
+            shared = pdf["shared"].to_numpy()
+            taken_before = pdf["taken_before"].to_numpy()
+            pending_before = pdf["pending_before"].to_numpy()
+            for i in range(len(status)):
+                key = (bool(g_null[i]), int(g_id[i]))
+                if key != current:
+                    current, count, open_dues, taken, stopped = key, 0, [], set(), False
+                member = not key[0]
+                s = status[i]
+                if s != UNDECIDED:
+                    if s == ACCEPTED:
+                        count += 1
+                        taken.add(loan_ids[i])
+                        if rule == CONCURRENT:
+                            open_dues = sorted(open_dues + [int(due_days[i])])[-limit:]
+                    continue
+                if stopped:
+                    continue
+                if rule == LIFETIME:
+                    limited = member and count >= limit
+                else:
+                    limited = (member and len(open_dues) >= limit
+                               and open_dues[0] >= int(loan_days[i]))
+                if not candidate[i]:
+                    status[i] = OVER_LIMIT if limited else NOT_CANDIDATE
+                elif limited:
+                    status[i] = OVER_LIMIT
+                elif loan_ids[i] in taken or (shared[i] and taken_before[i]):
+                    status[i] = DUPLICATE
+                elif shared[i] and pending_before[i]:
+                    stopped = True
+                else:
+                    status[i] = ACCEPTED
                     count += 1
                     taken.add(loan_ids[i])
                     if rule == CONCURRENT:
                         open_dues = sorted(open_dues + [int(due_days[i])])[-limit:]
-                continue
-            if rule == LIFETIME:
-                limited = member and count >= limit
-            else:
-                limited = (member and len(open_dues) >= limit
-                           and open_dues[0] >= int(loan_days[i]))
-            if not candidate[i]:
-                status[i] = OVER_LIMIT if limited else NOT_CANDIDATE
-            elif limited:
-                status[i] = OVER_LIMIT
-            elif loan_ids[i] in taken or (shared[i] and taken_before[i]):
-                status[i] = DUPLICATE
-            elif shared[i] and pending_before[i]:
-                break
-            else:
-                status[i] = ACCEPTED
-                count += 1
-                taken.add(loan_ids[i])
-                if rule == CONCURRENT:
-                    open_dues = sorted(open_dues + [int(due_days[i])])[-limit:]
-        return pd.DataFrame({ROW_ID: pdf[ROW_ID].to_numpy(), "status": status})
+            yield pd.DataFrame({ROW_ID: pdf[ROW_ID].to_numpy(), "status": status})
 
     return fold
 
 
+def fold_partitions(df: DataFrame, group_cols: list[str], order_cols: list[str], fold,
+                    schema: T.StructType, partitions: int | None = None) -> DataFrame:
+    """Run ``fold`` over ``df`` hash-partitioned by group and sorted by (group, order).
+
+    An explicit partition count keeps adaptive execution from merging the
+    fold into one task; it defaults to the session's shuffle partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartition(n, *group_cols)
+            .sortWithinPartitions(*group_cols, *order_cols)
+            .mapInPandas(fold, schema))
+
+
 def _loan_id_state(rows: DataFrame) -> DataFrame:
     """Per shared loan id: earliest accepted row, and the two earliest undecided groups."""
     shared = rows.filter(F.col("shared"))
@@ -154,7 +182,7 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
                               F.coalesce(other_first < F.col("arrival"), F.lit(False)))
                   .select(ROW_ID, PLACE, GROUP_NULL, GROUP_ID, "loan_id", "loan_day", "due_day",
                           "candidate", "shared", "status", "taken_before", "pending_before"))
-        decided = (active.groupBy(GROUP_NULL, GROUP_ID).applyInPandas(fold, _FOLD_SCHEMA)
+        decided = (fold_partitions(active, [GROUP_NULL, GROUP_ID], [PLACE], fold, _FOLD_SCHEMA)
                    .withColumnRenamed("status", "_new"))
         current = (current.join(decided, ROW_ID, "left")
                    .withColumn("status", F.coalesce("_new", "status")).drop("_new")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from shelfmark.operators.admission import (ACCEPTED, OVER_LIMIT, accepted_rows_lifetime,
-                                           statuses_concurrent)
+                                           fold_partitions, statuses_concurrent)
 from shelfmark.operators.ordering import (ROW_ID, kth_key_per_group, nulls_first_key,
                                           with_arrival_key)
 from shelfmark.sources.catalog import Tables
@@ -38,7 +38,12 @@ DECISION_COLUMNS = LOAN_COLUMNS + ["accepted", "reason"]
 
 
 def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
-    """Feed rows with row id, arrival key and the rules that ignore earlier rows."""
+    """Feed rows with row id, arrival key and the rules that ignore earlier rows.
+
+    Admission checkpoints this frame once: every later step reads it several
+    times, and the checkpoint both keeps the plan small and fixes each row's
+    id for the whole run, whatever tasks are retried.
+    """
     copies = t.book_instances.select("instance_id", F.lit(True).alias("_copy"))
     users = t.users.select("user_id", F.lit(True).alias("_user"))
     extra = [c for c in feed.columns if c == "_prior"]
@@ -113,7 +118,7 @@ def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = Non
     extended); decisions then continue from it.
     """
     rows = with_prior_loans(t.book_loans if feed is None else feed, prior)
-    flagged = _mark_prior(flag_order_independent_rules(rows, t))
+    flagged = _mark_prior(flag_order_independent_rules(rows, t)).checkpoint(eager=True)
     accepted_ids = accepted_rows_lifetime(
         flagged.select(ROW_ID, "arrival", "user_id", "loan_id", "loan_date", "due_date",
                        "candidate"), limit)
@@ -127,7 +132,8 @@ def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = Non
 def admit_loans_concurrent(t: Tables, limit: int = LOAN_LIMIT,
                            feed: DataFrame | None = None) -> DataFrame:
     """One decision per feed row, repeats included, limiting loans open at once."""
-    flagged = flag_order_independent_rules(t.book_loans if feed is None else feed, t)
+    flagged = flag_order_independent_rules(t.book_loans if feed is None else feed,
+                                           t).checkpoint(eager=True)
     judged = flagged.filter(~F.col("due_before") & (F.col("user_id").isNotNull()
                                                      | F.col("candidate")))
     statuses = statuses_concurrent(
@@ -163,28 +169,38 @@ _DAY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
 
 
 def _open_before_days(limit: int):
-    """Fold one member's days: loans still open at the start of each day."""
+    """Fold members' days, sorted by (member, day, place): loans open at each day's start.
+
+    A place-0 marker row opens each member-day; the day's first ``limit``
+    rows due on or after it follow. Runs under ``mapInPandas`` with state
+    carried across batches.
+    """
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["loan_day", "_place"])
-        days = pdf["loan_day"].to_numpy()
-        places = pdf["_place"].to_numpy()
-        due_days = pdf["due_day"].to_numpy()
+    def fold(batches):
+        member = None
         dues: list[int] = []
-        out_days, out_open = [], []
         room = 0
-        for i in range(len(days)):
-            if places[i] == 0:
-                # Marker row opening a new day: drop loans that ended before it.
-                dues = [d for d in dues if d >= days[i]]
-                out_days.append(int(days[i]))
-                out_open.append(len(dues))
-                room = max(0, limit - len(dues))
-            elif room > 0:
-                dues.append(int(due_days[i]))
-                room -= 1
-        return pd.DataFrame({"user_id": pdf["user_id"].iloc[0], "loan_day": out_days,
-                             "open_before": out_open})
+        for pdf in batches:
+            users = pdf["user_id"].to_numpy()
+            days = pdf["loan_day"].to_numpy()
+            places = pdf["_place"].to_numpy()
+            due_days = pdf["due_day"].to_numpy()
+            out_users, out_days, out_open = [], [], []
+            for i in range(len(days)):
+                if users[i] != member:
+                    member, dues, room = users[i], [], 0
+                if places[i] == 0:
+                    dues = [d for d in dues if d >= days[i]]
+                    out_users.append(int(users[i]))
+                    out_days.append(int(days[i]))
+                    out_open.append(len(dues))
+                    room = max(0, limit - len(dues))
+                elif room > 0:
+                    dues.append(int(due_days[i]))
+                    room -= 1
+            yield pd.DataFrame({"user_id": pd.Series(out_users, dtype="int64"),
+                                "loan_day": pd.Series(out_days, dtype="int32"),
+                                "open_before": pd.Series(out_open, dtype="int32")})
 
     return fold
 
@@ -215,8 +231,9 @@ def concurrent_loan_limit(t: Tables, limit: int = LOAN_LIMIT) -> DataFrame:
     days = (rows.select("user_id", "loan_day").distinct()
             .select("user_id", "loan_day", F.lit(None).cast("int").alias("due_day"),
                     F.lit(0).alias("_place")))
-    open_before = (firsts.select("user_id", "loan_day", "due_day", "_place").unionByName(days)
-                   .groupBy("user_id").applyInPandas(_open_before_days(limit), _DAY_SCHEMA))
+    open_before = fold_partitions(
+        firsts.select("user_id", "loan_day", "due_day", "_place").unionByName(days),
+        ["user_id"], ["loan_day", "_place"], _open_before_days(limit), _DAY_SCHEMA)
     cut = (firsts.join(open_before, ["user_id", "loan_day"])
            .filter(F.col("_place") == F.lit(limit) - F.col("open_before"))
            .select("user_id", "loan_day", F.col("order").alias("_cut")))

@@ -31,9 +31,11 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shelfmark") -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  app_name: str = "shelfmark", driver_memory: str | None = "8g") -> SparkSession:
+    """Create (or reuse) a local session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
