@@ -14,8 +14,9 @@ replayed micro-batch changes nothing:
   folders of batches with a smaller id) and overwrite their own batch
   folder, so a replay recomputes the same decisions from the same state.
 
-Sources deliver rows in arrival order across micro-batches, so the earlier
-batches hold exactly the rows that arrived before the current one.
+Sources deliver rows in arrival order across micro-batches (a file stream
+takes files in modification-time order, one per trigger by default), so the
+earlier batches hold exactly the rows that arrived before the current one.
 """
 
 from __future__ import annotations
