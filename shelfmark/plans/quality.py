@@ -85,14 +85,16 @@ OVERLONG_TEXT_VALUES_SQL = "\nUNION ALL\n".join(
 def duplicate_loan_ids(t: Tables) -> DataFrame:
     """Loan rows whose loan id an earlier-arriving row already took.
 
-    The first arrival per id is a ``min`` aggregate (pre-aggregated map-side),
-    and only ids seen more than once are joined back to the feed.
+    Ids seen more than once are found with a hash count (pre-aggregated
+    map-side); only their rows get the arrival key, whose minimum per id is
+    the row that keeps the id.
     """
-    loans = with_arrival_key(t.book_loans)
-    repeated = (loans.groupBy("loan_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.min("arrival").alias("first"))
-                .filter(F.col("n") > 1).drop("n"))
-    return (loans.join(repeated, "loan_id")
+    loans = t.book_loans
+    repeated_ids = (loans.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"))
+                    .filter(F.col("n") > 1).select("loan_id"))
+    rows = with_arrival_key(loans.join(repeated_ids, "loan_id", "left_semi"))
+    first = rows.groupBy("loan_id").agg(F.min("arrival").alias("first"))
+    return (rows.join(first, "loan_id")
             .filter(F.col("arrival") > F.col("first"))
             .select(*LOAN_COLUMNS))
 
