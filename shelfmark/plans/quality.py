@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.lending import trimmed_length
-from shelfmark.operators.ordering import kth_key_per_group, with_arrival_key
+from shelfmark.operators.ordering import kth_key_per_group, with_arrival_key, with_row_ids
 from shelfmark.sources.catalog import (ALLOWED_AUTHORSHIP_TYPES, ALLOWED_BOOK_TYPES,
                                        ALLOWED_GENDER_NAMES, FOREIGN_KEYS, MAX_LENGTH,
                                        REQUIRED, Tables, key_of)
@@ -89,9 +89,10 @@ def duplicate_loan_ids(t: Tables) -> DataFrame:
     map-side); only their rows get the arrival key, whose minimum per id is
     the row that keeps the id.
     """
-    loans = t.book_loans
+    loans = with_row_ids(t.book_loans)
     repeated_ids = (loans.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"))
                     .filter(F.col("n") > 1).select("loan_id"))
+    # Row ids come from the scan, so both uses of ``rows`` see the same ids.
     rows = with_arrival_key(loans.join(repeated_ids, "loan_id", "left_semi"))
     first = rows.groupBy("loan_id").agg(F.min("arrival").alias("first"))
     return (rows.join(first, "loan_id")
