@@ -110,14 +110,31 @@ SELECT loan_id, instance_id, user_id, loan_date, due_date, received_at FROM (
 
 
 # --------------------------------------------------------------------------
+def orphans(child: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``col`` names no ``parent`` row; NULL passes."""
+    keys = parent.select(F.col(parent_key).alias(col))
+    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+
+
+def later_key_repeats(df: DataFrame, key: str, order: F.Column) -> DataFrame:
+    """Rows whose ``key`` an earlier row (by the orderable ``order``) already holds.
+
+    The first row per key is a ``min`` over ``order`` computed only for keys
+    seen twice, so a hot key is pre-aggregated map-side.
+    """
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(key))
+    rows = df.join(repeated, key, "left_semi").withColumn("_order", order)
+    first = rows.groupBy(key).agg(F.min("_order").alias("_first"))
+    return rows.join(first, key).filter(F.col("_order") > F.col("_first")).drop("_order", "_first")
+
+
 def orphan_references(t: Tables) -> DataFrame:
     """Non-NULL foreign keys naming no parent row, across all declared references."""
     frames = []
     for child, col, parent in FOREIGN_KEYS:
-        parent_keys = t.get(parent).select(F.col(key_of(parent)).alias(col))
         frames.append(
-            t.get(child).filter(F.col(col).isNotNull())
-            .join(parent_keys, col, "left_anti")
+            orphans(t.get(child), col, t.get(parent), key_of(parent))
             .select(F.lit(child).alias("table_name"), F.col(key_of(child)).alias("row_key"),
                     F.lit(col).alias("column_name"), F.col(col).alias("missing_id")))
     return _union_all(frames)

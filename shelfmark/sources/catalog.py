@@ -181,3 +181,34 @@ class Tables:
 def load_tables(spark: SparkSession, root: str, **overrides: DataFrame) -> Tables:
     """Bundle the tables under ``root``; keyword DataFrames replace single tables."""
     return Tables(spark, root, dict(overrides))
+
+
+# Fixed lookup rows: genre ids and names, and gender ids and names.
+BOOK_TYPE_ROWS = [(1, "Reading Material"), (2, "Art Book"), (3, "Science Book"),
+                  (4, "Biography"), (5, "Professional Book")]
+GENDER_ROWS = [(0, "Not Known"), (1, "Male"), (2, "Female"), (9, "Not Applicable")]
+
+
+def lookup_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The fixed genre or gender lookup as a typed DataFrame."""
+    rows = {"book_types": BOOK_TYPE_ROWS, "genders": GENDER_ROWS}[table]
+    return spark.createDataFrame(rows, SCHEMAS[table])
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Rows arranged by column name under the declared schema.
+
+    Columns the rows lack become NULL; a column the table does not declare is
+    an error, as an insert naming it would be.
+    """
+    declared = SCHEMAS[table]
+    unknown = [c for c in df.columns if c not in declared.fieldNames()]
+    if unknown:
+        raise ValueError(f"{table} has no columns {unknown}")
+    return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None))
+                      .cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def append_rows(df: DataFrame, path: str, table: str) -> None:
+    """Append rows to the table stored at ``path``, by column name."""
+    conform(df, table).write.mode("append").parquet(path)
