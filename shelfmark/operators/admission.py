@@ -231,25 +231,98 @@ def accepted_rows_lifetime(rows: DataFrame, limit: int) -> DataFrame:
     return direct.unionByName(resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID))
 
 
+_EVENT_SCHEMA = T.StructType([T.StructField(ROW_ID, T.LongType()),
+                              T.StructField("t_after", T.IntegerType())])
+
+
+def _threshold_factory(limit: int):
+    """Over accepted rows sorted by (member, arrival): the limit-th largest due day after each."""
+
+    def fold(batches):
+        member = None
+        dues: list[int] = []
+        for pdf in batches:
+            users = pdf["user_id"].to_numpy()
+            due_days = pdf["due_day"].to_numpy()
+            ids = pdf[ROW_ID].to_numpy()
+            out_ids, out_t = [], []
+            for i in range(len(ids)):
+                if users[i] != member:
+                    member, dues = users[i], []
+                dues = sorted(dues + [int(due_days[i])])[-limit:]
+                if len(dues) == limit:
+                    out_ids.append(int(ids[i]))
+                    out_t.append(dues[0])
+            yield pd.DataFrame({ROW_ID: pd.Series(out_ids, dtype="int64"),
+                                "t_after": pd.Series(out_t, dtype="int32")})
+
+    return fold
+
+
 def statuses_concurrent(rows: DataFrame, limit: int) -> DataFrame:
     """(row_id, status) under "at most ``limit`` open loans per member" and unique loan ids.
 
     ``rows``: row_id, arrival, user_id, loan_id, loan_date, due_date,
     candidate, for every row whose order-independent rules allow the limit
     to be judged (members' rows, whether candidates or not, and member-less
-    candidates). Member rows all enter the fold, since an open-loan count
-    cannot be bounded by position the way a lifetime count can.
+    candidates).
+
+    Let T be the ``limit``-th largest due date among a member's accepted
+    loans; a row is over the limit when its loan date is not after T. T
+    never falls, and every accepted loan is due on or after its loan date,
+    so a member's rows of one loan date are accepted only as a prefix: once
+    ``limit`` of them with unshared loan ids are in, T has reached that date.
+    Rows after a member-date's ``limit``-th unshared candidate are therefore
+    over the limit, and the sequential fold sees at most ``limit`` unshared
+    rows per member and loan date (plus rows with shared loan ids), a size
+    bounded by the calendar rather than by the member's loan count.
+
+    The over-limit flag of every row then follows from the acceptance
+    events: a row is over the limit when an earlier acceptance left T on or
+    after its loan date. For each member and loan date the first such event
+    is found with a window over dates and events, again calendar-bounded.
     """
     cands = rows.filter(F.col("candidate"))
     shared_ids = shared_loan_ids(cands).withColumn("shared", F.lit(True))
-    marked = (rows.join(shared_ids, "loan_id", "left")
-              .withColumn("shared", F.coalesce("shared", F.lit(False)) & F.col("candidate"))
-              .select("*", *group_columns()))
-    in_fold = marked.filter(~F.col(GROUP_NULL) | F.col("shared"))
-    alone = (marked.filter(F.col(GROUP_NULL) & ~F.col("shared"))
-             .select(ROW_ID, F.when(F.col("candidate"), F.lit(ACCEPTED))
-                     .otherwise(F.lit(NOT_CANDIDATE)).alias("status")))
-    resolved = resolve_in_rounds(
-        in_fold.select(ROW_ID, "arrival", GROUP_NULL, GROUP_ID, "loan_id", "loan_date",
-                       "due_date", "candidate", "shared"), CONCURRENT, limit)
-    return resolved.unionByName(alone)
+    cands = (cands.join(shared_ids, "loan_id", "left")
+             .withColumn("shared", F.coalesce("shared", F.lit(False))))
+    members = cands.filter(F.col("user_id").isNotNull())
+    cutoff = kth_key_per_group(members.filter(~F.col("shared")), ["user_id", "loan_date"],
+                               "arrival", limit)
+    in_scope = (members.join(cutoff, ["user_id", "loan_date"], "left")
+                .filter(F.col("cutoff").isNull() | (F.col("arrival") <= F.col("cutoff")))
+                .drop("cutoff"))
+    loners = cands.filter(F.col("user_id").isNull())
+    fold_rows = (in_scope.unionByName(loners.filter(F.col("shared")))
+                 .select(ROW_ID, "arrival", *group_columns(), "loan_id", "loan_date", "due_date",
+                         "candidate", "shared"))
+    resolved = resolve_in_rounds(fold_rows, CONCURRENT, limit)
+    accepted = (resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID)
+                .unionByName(loners.filter(~F.col("shared")).select(ROW_ID)))
+    accepted_members = (rows.join(accepted, ROW_ID, "left_semi")
+                        .filter(F.col("user_id").isNotNull())
+                        .select(ROW_ID, "user_id", "arrival",
+                                F.unix_date("due_date").alias("due_day")))
+    events = (fold_partitions(accepted_members.select(ROW_ID, "user_id", "arrival", "due_day"),
+                              ["user_id"], ["arrival"], _threshold_factory(limit), _EVENT_SCHEMA)
+              .join(accepted_members.select(ROW_ID, "user_id", "arrival"), ROW_ID))
+    member_rows = rows.filter(F.col("user_id").isNotNull())
+    dates = member_rows.select("user_id", F.unix_date("loan_date").alias("value")).distinct()
+    points = (dates.select("user_id", "value", F.lit(0).alias("kind"),
+                           F.lit(None).cast(events.schema["arrival"].dataType).alias("arrival"))
+              .unionByName(events.select("user_id", F.col("t_after").alias("value"),
+                                         F.lit(1).alias("kind"), "arrival")))
+    ahead = (Window.partitionBy("user_id").orderBy("value", "kind", "arrival")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    reach = (points.withColumn("_from", F.first("arrival", ignorenulls=True).over(ahead))
+             .filter(F.col("kind") == 0)
+             .select("user_id", F.col("value").alias("_day"), "_from"))
+    limited = (member_rows.withColumn("_day", F.unix_date("loan_date"))
+               .join(reach, ["user_id", "_day"], "left")
+               .select(ROW_ID, (F.col("_from").isNotNull()
+                                & (F.col("_from") < F.col("arrival"))).alias("_limited")))
+    return (rows.select(ROW_ID).join(accepted.withColumn("_acc", F.lit(True)), ROW_ID, "left")
+            .join(limited, ROW_ID, "left")
+            .select(ROW_ID, F.when(F.col("_acc"), F.lit(ACCEPTED))
+                    .when(F.col("_limited"), F.lit(OVER_LIMIT))
+                    .otherwise(F.lit(NOT_CANDIDATE)).alias("status")))

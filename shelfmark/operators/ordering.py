@@ -63,7 +63,7 @@ def with_arrival_key(loans: DataFrame, name: str = "arrival") -> DataFrame:
     return with_ids.withColumn(name, nulls_first_key(with_ids, LOAN_ARRIVAL_COLUMNS))
 
 
-def kth_key_per_group(df: DataFrame, group_col: str, key_col: str, k: int,
+def kth_key_per_group(df: DataFrame, group_col: str | list[str], key_col: str, k: int,
                       name: str = "cutoff") -> DataFrame:
     """(group, k-th smallest key) for groups with at least k rows.
 
@@ -71,8 +71,9 @@ def kth_key_per_group(df: DataFrame, group_col: str, key_col: str, k: int,
     in every task before the shuffle (a partial window group limit), so a
     group holding a third of the table still sends k rows per task.
     """
-    w = Window.partitionBy(group_col).orderBy(F.col(key_col))
-    return (df.select(group_col, key_col)
+    groups = [group_col] if isinstance(group_col, str) else list(group_col)
+    w = Window.partitionBy(*groups).orderBy(F.col(key_col))
+    return (df.select(*groups, key_col)
             .withColumn("_place", F.row_number().over(w))
             .filter(F.col("_place") == k)
-            .select(group_col, F.col(key_col).alias(name)))
+            .select(*groups, F.col(key_col).alias(name)))
