@@ -165,7 +165,6 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
         rounds += 1
         undecided = current.filter(F.col("status") == UNDECIDED)
         if undecided.isEmpty():
-            rows.sparkSession.sparkContext.setJobDescription(None)
             return current.select(ROW_ID, "status")
         if os.environ.get("SHELFMARK_TRACE"):
             print(f"round {rounds}: {undecided.count()} undecided", flush=True)
@@ -228,7 +227,8 @@ def accepted_rows_lifetime(rows: DataFrame, limit: int) -> DataFrame:
               .select(ROW_ID, "arrival", GROUP_NULL, GROUP_ID, "loan_id", "loan_date",
                       "due_date", "candidate", "shared"))
     resolved = resolve_in_rounds(folded, LIFETIME, limit)
-    return direct.unionByName(resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID))
+    return (direct.unionByName(resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID))
+            .checkpoint(eager=True))
 
 
 _EVENT_SCHEMA = T.StructType([T.StructField(ROW_ID, T.LongType()),
@@ -325,4 +325,5 @@ def statuses_concurrent(rows: DataFrame, limit: int) -> DataFrame:
             .join(limited, ROW_ID, "left")
             .select(ROW_ID, F.when(F.col("_acc"), F.lit(ACCEPTED))
                     .when(F.col("_limited"), F.lit(OVER_LIMIT))
-                    .otherwise(F.lit(NOT_CANDIDATE)).alias("status")))
+                    .otherwise(F.lit(NOT_CANDIDATE)).alias("status"))
+            .checkpoint(eager=True))

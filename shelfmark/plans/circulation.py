@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfmark.functions.lending import (as_date, is_weekend, late_fee_rate, utc_date)
+from shelfmark.functions.lending import as_date, full_name, is_weekend, late_fee_rate, utc_date
 from shelfmark.plans.described import (book_country_names, overdue_days_per_copy,
                                        reading_material_copies)
 from shelfmark.plans.reports import DEFAULT_AS_OF, loans_per_book
@@ -290,8 +290,6 @@ FROM authors a LEFT JOIN per_author p ON p.author_id = a.author_id
 
 def author_catalogue_summary(t: Tables) -> DataFrame:
     """Per author: books, books as main author, copies of them and loans of those copies."""
-    from shelfmark.functions.lending import full_name
-
     written = (t.authorship.select("author_id", "book_id",
                                    (F.upper("authorship_type") == "MAIN AUTHOR").alias("main"))
                .join(t.books.select("book_id"), "book_id")

@@ -6,14 +6,12 @@ Each function states the behaviour it delivers; the as-written forms stay in
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfmark.functions.lending import (as_date, debt_text, full_name, gender_label,
-                                         late_fee_rate, month_range)
+from shelfmark.functions.lending import (as_date, debt_text, gender_label, late_fee_rate,
+                                         month_range)
 from shelfmark.plans.reports import (DEFAULT_AS_OF, _genre_book_entries, author_holdings,
                                      genre_book_countries, loans_per_book, wealth_figure)
 from shelfmark.sources.catalog import READING_MATERIAL_TYPE_ID, Tables

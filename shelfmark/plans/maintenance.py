@@ -13,7 +13,6 @@ Parquet tables cannot enforce constraints or change a column in place, so:
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,9 +167,3 @@ def evolve_authors_columns(spark: SparkSession, root: str, output: str) -> DataF
         .write.mode("overwrite").parquet(output)
     return spark.read.schema(declared).parquet(output)
 
-
-def read_back(spark: SparkSession, path: str, tables: list[str]) -> DataFrame:
-    """Union of written tables under ``path`` with their table names (for inspection)."""
-    frames = [spark.read.parquet(os.path.join(path, t)).select(F.lit(t).alias("table_name"))
-              for t in tables]
-    return reduce(lambda a, b: a.unionByName(b), frames)

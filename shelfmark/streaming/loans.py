@@ -142,9 +142,6 @@ def read_daily_loans(spark: SparkSession, output: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-_REJECT_SCHEMA = T.StructType(_LOAN_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-
-
 def admit_loans_stream(spark: SparkSession, source: str, t: Tables, loan_table: str,
                        quarantine: str, checkpoint: str,
                        limit: int = LOAN_LIMIT) -> StreamingQuery:
