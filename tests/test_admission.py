@@ -109,3 +109,28 @@ def test_continuing_from_prior_loans_equals_one_run(spark, small):
     both = [tuple(r) for r in d1.unionByName(d2).collect()]
     whole = [tuple(r) for r in admission.admit_loans(small).collect()]
     assert bag_difference(both, whole) == ""
+
+
+def test_member_holding_most_rows(spark):
+    # One member sends most of the feed, many rows per loan date, some reusing loan ids
+    # and some due long after; another member shares a few of those ids. Rows arrive in
+    # loan-date order except every seventh, which arrives a few days late.
+    start = dt.datetime(2023, 3, 1, 8, 0)
+    feed = []
+    for i in range(240):
+        lent = start.date() + dt.timedelta(days=i // 20)
+        due = lent + dt.timedelta(days=40 if i % 17 == 0 else 3 + i % 5)
+        arrived = start + dt.timedelta(days=i // 20 + (3 if i % 7 == 0 else 0), minutes=i)
+        feed.append((i if i % 23 else i - 1, 1, 5, lent, due, arrived))
+    for i in range(0, 240, 31):
+        feed.append((i, 1, 6, D("2023-03-02"), D("2023-03-09"), start + dt.timedelta(hours=30)))
+    t = tables(spark, users=[(5, "A"), (6, "B")], book_instances=[(1, 1, 1, "C")],
+               book_loans=feed)
+    rows = [dict(zip(models.LOAN_COLUMNS, r)) for r in feed]
+    for concurrent in (False, True):
+        job = admission.admit_loans_concurrent if concurrent else admission.admit_loans
+        got = [tuple(r) for r in job(t).collect()]
+        expected = models.admit(rows, {1}, {5, 6}, concurrent=concurrent)
+        assert bag_difference(got, expected) == ""
+    got = [tuple(r) for r in admission.concurrent_loan_limit(t).collect()]
+    assert bag_difference(got, models.concurrent_rejections(rows)) == ""

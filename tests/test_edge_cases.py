@@ -201,3 +201,9 @@ def test_outstanding_fee_history_counts_strictly_overdue(spark):
     # 2023-12-06 is a Wednesday (40 a day), 2023-12-07 a Thursday.
     assert rows == {D("2023-12-04"): (0, 0), D("2023-12-05"): (0, 0), D("2023-12-06"): (1, 40),
                     D("2023-12-07"): (1, 80)}
+
+
+def test_later_key_repeats_keeps_the_first(spark):
+    df = spark.createDataFrame([(1, 3), (1, 1), (1, 2), (2, 5)], "k long, at long")
+    got = sorted(tuple(r) for r in quality.later_key_repeats(df, "k", F.col("at")).collect())
+    assert got == [(1, 2), (1, 3)]
