@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shelfmark.plans import circulation, described, quality, reports
+from shelfmark.plans import admission, circulation, described, lending, quality, reports
 from shelfmark.sources.catalog import load_tables
 
 JOBS = {**reports.AS_WRITTEN, **described.DESCRIBED_FUNCS, **circulation.CIRCULATION_FUNCS,
@@ -41,3 +41,10 @@ def test_report_date_filters_reach_the_scan(t):
 def test_scans_read_only_needed_columns(t):
     plan = _plan(reports.top_libraries_by_copies(t))
     assert "ReadSchema: struct<library_id:bigint>" in plan
+
+
+def test_sequential_jobs_build_no_cross_product(t):
+    for df in (lending.borrow_books(t), admission.concurrent_loan_limit(t)):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan
