@@ -26,8 +26,6 @@ candidate with an unshared loan id is certainly over the limit.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,14 +158,10 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
             .checkpoint(eager=True))
     fold = _fold_factory(rule, limit)
     current = base
-    rounds = 0
     while True:
-        rounds += 1
         undecided = current.filter(F.col("status") == UNDECIDED)
         if undecided.isEmpty():
             return current.select(ROW_ID, "status")
-        if os.environ.get("SHELFMARK_TRACE"):
-            print(f"round {rounds}: {undecided.count()} undecided", flush=True)
         groups = undecided.select(GROUP_NULL, GROUP_ID).distinct()
         state = _loan_id_state(current)
         own = F.struct(F.col(GROUP_NULL), F.col(GROUP_ID))
