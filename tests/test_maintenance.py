@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import types as T
 
 from shelfmark.plans import maintenance, publishing, quality, reports
-from shelfmark.sources.catalog import load_tables
+from shelfmark.sources.catalog import feed_schema, load_tables
 
 
 def test_load_catalogue_accounts_for_every_row(spark, data_dir, scratch):
@@ -69,3 +70,34 @@ def test_publish_writes_every_report(spark, data_dir, scratch):
     assert set(counts) == set(reports.AS_WRITTEN)
     assert counts["author_profiles"] == reports.author_profiles(t).count()
     assert quality.data_quality_summary(t).count() > 0
+
+
+def test_load_catalogue_rule_order_on_hand_made_rows(spark, scratch):
+    root = os.path.join(scratch, "in")
+    frames = {
+        "countries": [(1, "X", 1, 1.0)], "genders": [(1, "Male")],
+        "book_types": [(1, "Reading Material"), (2, "Comics")],
+        "libraries": [(1, "L", 0, 1)], "users": [(1, "Ana"), (1, "Ana again"), (2, None)],
+        "authors": [(1, "Ana", "Horvat", None, 1, 1)],
+        "books": [(1, "T", None, 1), (2, "U", None, 2)],
+        "authorship": [(1, 1, 1, "Main author"), (2, 1, 2, "Editor")],
+        "book_instances": [(1, 1, 1, "C1"), (2, 2, 1, "C2"), (3, 1, 1, None)],
+    }
+    for name, rows in frames.items():
+        schema = feed_schema(name)
+        rows = [tuple(Decimal(str(v)) if isinstance(v, float) else v for v in r) for r in rows]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(root, f"{name}.parquet"))
+    out, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    summary = {r["table_name"]: (r["rows_accepted"], r["rows_rejected"])
+               for r in maintenance.load_catalogue(spark, root, out, bad).collect()}
+    assert summary["users"] == (1, 2)
+    assert summary["book_types"] == (1, 1)
+    rules = {r["user_id"]: r["failed_rule"] for r in
+             spark.read.parquet(os.path.join(bad, "users")).collect() if r["user_id"] == 2}
+    assert rules == {2: "missing_value:user_name"}
+    # Books lack a publication date, so they all fail; their copies then name no accepted book.
+    assert summary["books"] == (0, 2)
+    copies = {r["instance_id"]: r["failed_rule"] for r in
+              spark.read.parquet(os.path.join(bad, "book_instances")).collect()}
+    assert copies == {1: "orphan_reference:book_id", 2: "orphan_reference:book_id",
+                      3: "missing_value:instance_code"}
