@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmark.session import ensure_checkpoint_dir
+
 L, S, I, D, TS = T.LongType(), T.StringType(), T.IntegerType(), T.DateType(), T.TimestampType()
 
 
@@ -179,7 +181,12 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str, **overrides: DataFrame) -> Tables:
-    """Bundle the tables under ``root``; keyword DataFrames replace single tables."""
+    """Bundle the tables under ``root``; keyword DataFrames replace single tables.
+
+    Jobs over the bundle may checkpoint, so the session's checkpoint folder
+    is made ready here (a local one only when the session names none).
+    """
+    ensure_checkpoint_dir(spark)
     return Tables(spark, root, dict(overrides))
 
 
