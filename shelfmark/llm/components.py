@@ -1,0 +1,29 @@
+"""Connected components of a graph held in DataFrames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from shelfmark.llm.common import materialised
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of links (a, b); component is the smallest node reachable.
+
+    Nodes take the smallest label among themselves and their neighbours, then
+    the label of that label, until nothing changes: a number of rounds that
+    grows with the logarithm of the longest path.
+    """
+    both = materialised(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    labels = materialised(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                          .select("node", F.least("node", "near").alias("component")))
+    while True:
+        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
+        nearer = labels.join(near, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "near").alias("via"))
+        beyond = labels.select(F.col("node").alias("via"), "component")
+        after = materialised(nearer.join(beyond, "via").select("node", "before", "component"))
+        labels = after.select("node", "component")
+        if after.where("before <> component").isEmpty():
+            return labels
