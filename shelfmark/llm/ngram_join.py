@@ -33,13 +33,14 @@ from pyspark.sql.window import Window
 
 from shelfmark.llm.common import materialised, read, small_side
 from shelfmark.llm.components import connected_components
+from shelfmark.llm.repeats import repeated_tokens
 from shelfmark.llm.words import mix, window_hashes, words_of
 
 SHINGLE = 5
 SIMILARITY = 75     # per cent of the union
 
-# Bytes of text whose shingles one task compares at once in the first filter.
-BUCKET_BYTES = 16_000_000
+# A word and its space take about so many bytes.
+WORD_BYTES = 7
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -70,66 +71,6 @@ def set_keys(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         describe, "doc_id long, n_shingles long, low long, high long")
 
 
-def shared_counts(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(doc_id, shared): how many tokens of a document occur in other documents too.
-
-    Tasks deal their tokens to buckets by hash, as arrays. Tokens that repeat
-    within a batch are known to be shared; they are counted on the spot and
-    sent once, so a passage that most documents hold stays small.
-    """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = np.uint64(max(1, int(total // BUCKET_BYTES).bit_length()))
-    fields = ["bucket", "ids", "open", "settled", "tokens", "known"]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = list(shingle_sets(batch["text"], size))
-            if not sum(len(p[2]) for p in parts):
-                continue
-            tokens = np.concatenate([p[2] for p in parts])
-            owner = np.repeat(np.arange(len(batch)), np.concatenate([p[1] for p in parts]))
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            repeats = _repeated(tokens)
-            known = np.unique(tokens[repeats])
-            known_bucket = known >> (np.uint64(64) - bits)
-            bucket = (tokens >> (np.uint64(64) - bits)).astype(np.uint16 if bits <= 16 else np.uint64)
-            order = np.argsort(bucket, kind="stable")
-            present, cuts = np.unique(bucket[order], return_index=True)
-            rows = []
-            for b, own in zip(present.tolist(), np.split(order, cuts[1:])):
-                used, place = np.unique(owner[own], return_inverse=True)
-                again = repeats[own]
-                count = lambda where: np.bincount(place[where], minlength=len(used)).astype(np.int32).tobytes()
-                rows.append((b, ids[used].astype(np.int64).tobytes(), count(~again), count(again),
-                             tokens[own[~again]].tobytes(), known[known_bucket == b].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 5)], fields)
-
-    def count_shared(bucket: pa.Table) -> pa.Table:
-        ids, opened, settled, tokens, known = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-            for name, kind in zip(fields[1:], [np.int64, np.int32, np.int32, np.uint64, np.uint64]))
-        repeats = _repeated(np.concatenate([tokens, known]))[:len(tokens)]
-        owner = np.repeat(np.arange(len(ids)), opened)
-        shared = settled + np.bincount(owner[repeats], minlength=len(ids))
-        some = shared > 0
-        return pa.table({"doc_id": ids[some], "shared": shared[some]})
-
-    dealt = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        deal, "bucket long, ids binary, open binary, settled binary, tokens binary, known binary")
-    return (dealt.groupBy("bucket").applyInArrow(count_shared, "doc_id long, shared long")
-            .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
-
-
-def _repeated(tokens: np.ndarray) -> np.ndarray:
-    order = np.argsort(tokens)
-    same = tokens[order[1:]] == tokens[order[:-1]]
-    repeats = np.zeros(len(tokens), bool)
-    repeats[order[1:][same]] = True
-    repeats[order[:-1][same]] = True
-    return repeats
-
-
 def _long_enough(shared: Column, sizes: Column, similarity: int) -> Column:
     """Whether sets whose sizes add up to sizes reach the similarity with so many common tokens."""
     return shared * (100 + similarity) >= sizes * similarity
@@ -137,8 +78,9 @@ def _long_enough(shared: Column, sizes: Column, similarity: int) -> Column:
 
 def possible_partners(docs: DataFrame, classes: DataFrame, size: int, similarity: int) -> DataFrame:
     """(node, n, tokens) of each class whose prefix, tokens of one document first, holds a shared token."""
+    shared = repeated_tokens(docs, lambda texts: shingle_sets(texts, size), WORD_BYTES, keep_tokens=False)
     left = materialised(
-        shared_counts(docs, size).join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+        shared.groupBy("doc_id").agg(F.sum("shared").alias("shared")).join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
         .where(F.col("shared") * 100 >= F.col("n_shingles") * similarity).select("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
