@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfmark.session import ensure_checkpoint_dir, scratch_path
+from shelfmark.session import scratch_path
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -12,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows up to which a small table (sources, suffixes, sampled ids) is broadcast.
 BROADCAST_ROWS = 50_000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
@@ -23,16 +25,19 @@ def word_count(text: Column) -> Column:
 
 
 def materialised(df: DataFrame) -> DataFrame:
-    """Write df to the session's shared checkpoint folder and go on from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
+    """Write df to a new folder under the session's shared checkpoint folder and go on from there.
 
-def stored(df: DataFrame) -> DataFrame:
-    """As materialised, but as Parquet: for wide rows whose columns are read at different times."""
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    Executors may be lost afterwards, and the shuffle files behind df, which
+    nothing reads again, are removed as soon as it is written.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "step")
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:

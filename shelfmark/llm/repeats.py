@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shelfmark.llm.words import slices
+
 # Tokens that one task compares at a time, about.
-BUCKET_TOKENS = 2_500_000
+BUCKET_TOKENS = 2_000_000
 
 # (first row, number of tokens of each text, tokens): a text's tokens are distinct.
 Tokens = Iterator[tuple[int, np.ndarray, np.ndarray]]
@@ -22,7 +24,9 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
     """For docs (doc_id, text): doc_id, shared (number of tokens), tokens and holders (arrays as bytes).
 
     tokens are those that more than one document holds, holders says how many
-    do. A document has a row for every bucket in which it shares tokens.
+    do. A document has a row for every bucket in which it shares tokens. This
+    is for filters: buckets compare the low 32 bits of tokens, so that about
+    one in a thousand is taken for shared although it is not, and none is missed.
 
     Tasks deal tokens to buckets by hash, as arrays. A token that repeats
     within a batch is counted there and goes to its bucket once, so that one
@@ -33,17 +37,18 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
     bits = np.uint64(max(1, int(total // bytes_per_token // BUCKET_TOKENS).bit_length()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             parts = list(tokens_of(batch["text"]))
             if not sum(len(p[2]) for p in parts):
                 continue
             tokens = np.concatenate([p[2] for p in parts])
-            owner = np.repeat(np.arange(len(batch)), np.concatenate([p[1] for p in parts]))
+            owner = np.repeat(np.arange(len(batch), dtype=np.int32), np.concatenate([p[1] for p in parts]))
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             repeats = _group_sums(tokens, np.ones(len(tokens), np.int32)) > 1
             known, holders = np.unique(tokens[repeats], return_counts=True)
             known_bucket = known >> (np.uint64(64) - bits)
             bucket = (tokens >> (np.uint64(64) - bits)).astype(np.uint16 if bits <= 16 else np.uint64)
+            tokens, known = tokens.astype(np.uint32), known.astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
             present, cuts = np.unique(bucket[order], return_index=True)
             rows = []
@@ -59,13 +64,13 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 7)], _FIELDS)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        kinds = [np.int64, np.int32, np.int32, np.uint64, np.uint64, np.uint64, np.int32]
+        kinds = [np.int64, np.int32, np.int32, np.uint32, np.uint32, np.uint32, np.int32]
         ids, opened, settled, tokens, settled_tokens, known, holders = (
             np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in zip(_FIELDS[1:], kinds))
         weights = np.concatenate([np.ones(len(tokens), np.int32), np.zeros(len(settled_tokens), np.int32), holders])
         counts = _group_sums(np.concatenate([tokens, settled_tokens, known]), weights)
         shared = counts[:len(tokens)] > 1
-        owner = np.repeat(np.arange(len(ids)), opened)[shared]
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), opened)[shared]
         number = settled + np.bincount(owner, minlength=len(ids))
         some = np.flatnonzero(number)
         if not keep_tokens:

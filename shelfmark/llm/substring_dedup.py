@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfmark.llm.common import read, stored
+from shelfmark.llm.common import materialised, read
 from shelfmark.llm.fm_index import FmIndex
 from shelfmark.llm.repeats import repeated_tokens
-from shelfmark.llm.words import Words, window_hashes, words_of
+from shelfmark.llm.words import Words, window_hashes, slices, words_of
 
 WINDOW = 13
 ANCHOR_WORDS = 4
@@ -72,21 +72,26 @@ def anchor_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of texts around anchors that other documents hold: where they start, and their words."""
-    for batch in batches:
-        shared = [np.frombuffer(b"".join(t), np.uint64) for t in batch["tokens"].to_pylist()]
+    """Stretches of texts around anchors that other documents hold: where they start, and their words.
+
+    Of equal stretches in a batch only one has words: that of the earliest
+    document. again tells that there are others.
+    """
+    for batch in (part for whole in batches for part in slices(whole)):
+        shared = [np.frombuffer(b"".join(t), np.uint32) for t in batch["tokens"].to_pylist()]
         holders = [np.frombuffer(b"".join(t), np.int32) for t in batch["holders"].to_pylist()]
         ids = batch["doc_id"].to_numpy()
         for words in words_of(batch["text"]):
             start, owner, anchor = anchors(words)
             cuts = np.searchsorted(owner, np.arange(len(words.first)))
-            rows = []
+            rows, kept, again = [], {}, set()
             for text in range(len(words.first) - 1):
                 row, here = words.first_row + text, slice(cuts[text], cuts[text + 1])
                 order = np.argsort(shared[row])
                 known = shared[row][order]
-                at = np.minimum(np.searchsorted(known, anchor[here]), len(known) - 1)
-                held = known[at] == anchor[here]
+                low = anchor[here].astype(np.uint32)
+                at = np.minimum(np.searchsorted(known, low), len(known) - 1)
+                held = known[at] == low
                 common = holders[row][order][at] > COMMON
                 first, own = start[here][held], anchor[here][held]
                 if not len(first):
@@ -101,15 +106,35 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              own[begins].tolist(), alone[begins].tolist()):
                     piece = b" ".join(words.data[words.starts[a]:words.ends[b]].tobytes().split())
                     digest = xxhash.xxh3_64_intdigest(piece)
-                    rows.append((ids[row], a - text_start, (digest if single else key) - (1 << 63), digest - (1 << 63), piece))
+                    key = digest if single else key
+                    other = kept.get((key, digest))
+                    if other is not None:
+                        again.add((key, digest))
+                    if other is None or ids[row] < rows[other][0]:
+                        kept[key, digest] = len(rows)
+                    rows.append((ids[row], a - text_start, key - (1 << 63), digest - (1 << 63), piece))
             if rows:
+                stays = np.zeros(len(rows), bool)
+                stays[list(kept.values())] = True
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])]
+                columns[4] = pc.if_else(pa.array(stays), columns[4], pa.scalar(None, pa.binary()))
+                several = pa.array([(row[2] + (1 << 63), row[3] + (1 << 63)) in again for row in rows])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                    ["doc_id", "start", "anchor", "digest", "words"])
+                    [*columns, several], ["doc_id", "start", "anchor", "digest", "words", "again"])
 
 
 def _search(shard: pa.Table) -> pa.Table:
-    """For each stretch of a shard, the earliest document of each of its windows."""
+    """For each different stretch of a shard, the earliest document of each of its windows.
+
+    Stretches of one document that has all their windows first are left out.
+    """
+    keys = [shard[name].to_numpy() for name in ("doc_id", "digest", "anchor")]
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[2][order[1:]] != keys[2][order[:-1]]) | (keys[1][order[1:]] != keys[1][order[:-1]])
+    alone = (np.diff(np.append(np.flatnonzero(new), len(order))) == 1)
+    shard = shard.take(pa.array(order[new]))
+    alone &= ~shard["again"].to_numpy()
     lists = pc.split_pattern(shard["words"].combine_chunks().cast(pa.string()), " ")
     sizes = pc.list_value_length(lists).to_numpy()
     numbers = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
@@ -132,9 +157,10 @@ def _search(shard: pa.Table) -> pa.Table:
         stops[of] = high
         found[which] = np.minimum.reduceat(by_row, np.column_stack([starts, stops]).ravel())[::2][of]
     cuts = np.concatenate([[0], np.cumsum(sizes - WINDOW + 1)]).astype(np.int32)
+    least = np.minimum.reduceat(found, cuts[:-1])
     return pa.table({
-        "anchor": shard["anchor"], "digest": shard["digest"], "least": np.minimum.reduceat(found, cuts[:-1]),
-        "earliest": pa.ListArray.from_arrays(pa.array(cuts), pa.array(found))})
+        "anchor": shard["anchor"], "digest": shard["digest"], "least": least,
+        "earliest": pa.ListArray.from_arrays(pa.array(cuts), pa.array(found))}).filter(pa.array(~alone | (least < earliest)))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -142,12 +168,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     shared = (repeated_tokens(docs, anchor_sets, ANCHOR_BYTES).groupBy("doc_id")
               .agg(F.collect_list("tokens").alias("tokens"), F.collect_list("holders").alias("holders")))
-    stretches = stored(docs.join(shared, "doc_id").mapInArrow(
-        _cut, "doc_id long, start long, anchor long, digest long, words binary"))
-    distinct = stretches.groupBy("anchor", "digest").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
-    shards = (stretches.count() * 20) // SHARD_WORDS + 1
-    verdicts = (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
-                .applyInArrow(_search, "anchor long, digest long, least long, earliest array<long>"))
+    stretches = materialised(docs.join(shared, "doc_id").mapInArrow(
+        _cut, "doc_id long, start long, anchor long, digest long, words binary, again boolean"))
+    distinct = stretches.where("words IS NOT NULL").drop("start")
+    shards = distinct.count() * 20 // SHARD_WORDS + 1
+    verdicts = materialised(
+        distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+        .applyInArrow(_search, "anchor long, digest long, least long, earliest array<long>"))
     return (stretches.select("doc_id", "start", "anchor", "digest").join(verdicts, ["anchor", "digest"])
             .where("least < doc_id")
             .select("doc_id", F.transform(F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), i)),

@@ -39,6 +39,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = 8 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about most_bytes each."""
+    rows = max(1, len(batch) * most_bytes // max(1, batch.nbytes))
+    for at in range(0, len(batch), rows):
+        yield batch.slice(at, rows)
+
+
 class Words(NamedTuple):
     """The words of consecutive texts: text i has words first[i] up to first[i + 1]."""
     first_row: int
