@@ -16,7 +16,7 @@ BUCKET_TOKENS = 2_000_000
 # (first row, number of tokens of each text, tokens): a text's tokens are distinct.
 Tokens = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
-_FIELDS = ["bucket", "ids", "open", "settled", "tokens", "settled_tokens", "known", "holders"]
+_FIELDS = ["bucket", "slice", "ids", "open", "settled", "tokens", "settled_tokens", "known", "holders"]
 
 
 def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], bytes_per_token: int,
@@ -24,11 +24,11 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
     """For docs (doc_id, text): doc_id, shared (number of tokens), tokens and holders (arrays as bytes).
 
     tokens are those that more than one document holds, holders says how many
-    do. A document has a row for every bucket in which it shares tokens. This
-    is for filters: buckets compare the low 32 bits of tokens, so that about
+    do. Documents that share none are left out. This is for filters: buckets compare the low 32 bits of tokens, so that about
     one in a thousand is taken for shared although it is not, and none is missed.
 
-    Tasks deal tokens to buckets by hash, as arrays. A token that repeats
+    Tasks deal the tokens of a slice of documents to buckets by hash, as
+    arrays, and what the buckets find goes back to the slice. A token that repeats
     within a batch is counted there and goes to its bucket once, so that one
     which most documents hold is no burden. Without keep_tokens, only shared
     is filled in, and less is sent.
@@ -57,39 +57,49 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
                 again = repeats[own]
                 count = lambda where: np.bincount(place[where], minlength=len(used)).astype(np.int32)
                 here = slice(*np.searchsorted(known_bucket, [b, b + 1]))
-                rows.append((b, *(column.tobytes() for column in (
+                rows.append((b, int(ids[0]), *(column.tobytes() for column in (
                     ids[used].astype(np.int64), count(~again), count(again), tokens[own[~again]],
                     tokens[own[again]] if keep_tokens else tokens[:0], known[here], holders[here].astype(np.int32)))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 7)], _FIELDS)
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 7)], _FIELDS)
 
     def compare(bucket: pa.Table) -> pa.Table:
         kinds = [np.int64, np.int32, np.int32, np.uint32, np.uint32, np.uint32, np.int32]
         ids, opened, settled, tokens, settled_tokens, known, holders = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in zip(_FIELDS[1:], kinds))
+            np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in zip(_FIELDS[2:], kinds))
         weights = np.concatenate([np.ones(len(tokens), np.int32), np.zeros(len(settled_tokens), np.int32), holders])
-        counts = _group_sums(np.concatenate([tokens, settled_tokens, known]), weights)
+        counts = _group_sums(np.concatenate([tokens, settled_tokens, known]), weights).astype(np.int32)
         shared = counts[:len(tokens)] > 1
         owner = np.repeat(np.arange(len(ids), dtype=np.int32), opened)[shared]
-        number = settled + np.bincount(owner, minlength=len(ids))
-        some = np.flatnonzero(number)
-        if not keep_tokens:
-            return pa.table({"doc_id": ids[some], "shared": number[some], "tokens": pa.nulls(len(some), pa.binary()),
-                             "holders": pa.nulls(len(some), pa.binary())})
-        owner = np.concatenate([owner, np.repeat(np.arange(len(ids)), settled)])
-        order = np.argsort(owner, kind="stable")
-        tokens = np.concatenate([tokens[shared], settled_tokens])[order]
-        counts = np.concatenate([counts[:len(shared)][shared], counts[len(shared):len(shared) + len(settled_tokens)]])[order]
-        ends = np.concatenate([[0], np.cumsum(number[some])]).astype(np.int32)
-        pack = lambda values: pa.Array.from_buffers(
-            pa.binary(), len(some), [None, pa.py_buffer(ends * np.int32(values.itemsize)), pa.py_buffer(values)])
-        return pa.table({"doc_id": ids[some], "shared": number[some], "tokens": pack(tokens),
-                         "holders": pack(counts.astype(np.int32))})
+        number = (settled + np.bincount(owner, minlength=len(ids))).astype(np.int32)
+        if keep_tokens:
+            owner = np.concatenate([owner, np.repeat(np.arange(len(ids), dtype=np.int32), settled)])
+            order = np.argsort(owner, kind="stable")
+            counts = np.concatenate([counts[:len(tokens)][shared], counts[len(tokens):len(tokens) + len(settled_tokens)]])[order]
+            tokens = np.concatenate([tokens[shared], settled_tokens])[order]
+        ends = np.cumsum([len(x) // 8 for x in bucket["ids"].to_pylist()])
+        token_ends = np.concatenate([[0], np.cumsum(number)])[ends] if keep_tokens else np.zeros(len(ends), np.int64)
+        part = lambda column, stops: [x.tobytes() for x in np.split(column[:stops[-1]], stops[:-1])]
+        return pa.table({"slice": bucket["slice"], "ids": part(ids, ends), "shared": part(number, ends),
+                         "tokens": part(tokens, token_ends), "holders": part(counts, token_ends)})
+
+    def gather(found: pa.Table) -> pa.Table:
+        ids, number, tokens, holders = (
+            np.frombuffer(b"".join(found[name].to_pylist()), kind)
+            for name, kind in (("ids", np.int64), ("shared", np.int32), ("tokens", np.uint32), ("holders", np.int32)))
+        some = number > 0
+        own, place = np.unique(ids[some], return_inverse=True)
+        total = np.bincount(place, number[some], len(own)).astype(np.int64)
+        order = np.argsort(np.repeat(place, number[some]), kind="stable") if keep_tokens else np.zeros(0, np.int64)
+        stops = np.cumsum(total)[:-1] if keep_tokens else np.zeros(max(0, len(own) - 1), np.int64)
+        part = lambda column: pa.array([x.tobytes() for x in np.split(column[order], stops)][:len(own)], pa.binary())
+        return pa.table({"doc_id": own, "shared": total, "tokens": part(tokens), "holders": part(holders)})
 
     dealt = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        deal, ", ".join([f"{_FIELDS[0]} long"] + [f"{name} binary" for name in _FIELDS[1:]]))
-    return dealt.groupBy("bucket").applyInArrow(
-        compare, "doc_id long, shared long, tokens binary, holders binary")
+        deal, ", ".join([f"{name} long" for name in _FIELDS[:2]] + [f"{name} binary" for name in _FIELDS[2:]]))
+    return (dealt.groupBy("bucket")
+            .applyInArrow(compare, "slice long, ids binary, shared binary, tokens binary, holders binary")
+            .groupBy("slice").applyInArrow(gather, "doc_id long, shared long, tokens binary, holders binary"))
 
 
 def _group_sums(tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -78,8 +78,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     document. again tells that there are others.
     """
     for batch in (part for whole in batches for part in slices(whole)):
-        shared = [np.frombuffer(b"".join(t), np.uint32) for t in batch["tokens"].to_pylist()]
-        holders = [np.frombuffer(b"".join(t), np.int32) for t in batch["holders"].to_pylist()]
+        shared = [np.frombuffer(t, np.uint32) for t in batch["tokens"].to_pylist()]
+        holders = [np.frombuffer(t, np.int32) for t in batch["holders"].to_pylist()]
         ids = batch["doc_id"].to_numpy()
         for words in words_of(batch["text"]):
             start, owner, anchor = anchors(words)
@@ -166,8 +166,7 @@ def _search(shard: pa.Table) -> pa.Table:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """docs (doc_id, text): (doc_id, passages), the first words of windows that an earlier document holds."""
     docs = docs.select("doc_id", "text")
-    shared = (repeated_tokens(docs, anchor_sets, ANCHOR_BYTES).groupBy("doc_id")
-              .agg(F.collect_list("tokens").alias("tokens"), F.collect_list("holders").alias("holders")))
+    shared = repeated_tokens(docs, anchor_sets, ANCHOR_BYTES).drop("shared")
     stretches = materialised(docs.join(shared, "doc_id").mapInArrow(
         _cut, "doc_id long, start long, anchor long, digest long, words binary, again boolean"))
     distinct = stretches.where("words IS NOT NULL").drop("start")
