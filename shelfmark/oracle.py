@@ -13,7 +13,8 @@ from collections import Counter
 from decimal import Decimal
 
 TABLES = ["countries", "genders", "book_types", "libraries", "users", "authors", "books",
-          "authorship", "book_instances", "book_loans", "borrow_requests"]
+          "authorship", "book_instances", "book_loans", "borrow_requests", "loan_returns",
+          "library_closures"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -30,7 +30,8 @@ from shelfmark.operators.admission import (ACCEPTED, OVER_LIMIT, accepted_rows_l
                                            fold_partitions, statuses_concurrent)
 from shelfmark.operators.ordering import (ROW_ID, kth_key_per_group, nulls_first_key,
                                           with_arrival_key)
-from shelfmark.sources.catalog import Tables
+from shelfmark.sources.batches import batch_folder, new_batch_id, read_batches
+from shelfmark.sources.catalog import Tables, feed_schema
 
 LOAN_LIMIT = 3
 LOAN_COLUMNS = ["loan_id", "instance_id", "user_id", "loan_date", "due_date", "received_at"]
@@ -48,6 +49,10 @@ def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
     users = t.users.select("user_id", F.lit(True).alias("_user"))
     extra = [c for c in feed.columns if c == "_prior"]
     rows = with_arrival_key(feed.select(*LOAN_COLUMNS, *extra))
+    if extra:
+        # Loans accepted earlier come before all rows of the feed, equal ones included.
+        rows = rows.withColumn("arrival", F.struct((~F.col("_prior")).alias("new"),
+                                                   F.col("arrival").alias("at")))
     return (rows.join(copies, "instance_id", "left").join(users, "user_id", "left")
             .withColumn("due_before", F.coalesce(F.col("due_date") < F.col("loan_date"),
                                                  F.lit(False)))
@@ -144,17 +149,26 @@ def admit_loans_concurrent(t: Tables, limit: int = LOAN_LIMIT,
     return _decide(flagged, accepted_ids, F.col("_over"), over, ROW_ID)
 
 
+def admit_feed(t: Tables, feed: DataFrame, loan_table: str, quarantine: str,
+               limit: int = LOAN_LIMIT) -> DataFrame:
+    """Admit ``feed`` into a loan table that may already hold loans; returns the decisions."""
+    prior = read_batches(t.spark, loan_table, feed_schema("book_loans"))
+    return run_admission(admit_loans(t, limit, feed=feed, prior=prior), loan_table, quarantine)
+
+
 def run_admission(decisions: DataFrame, loan_table: str, quarantine: str) -> DataFrame:
-    """Append accepted rows to ``loan_table`` and write rejected rows with their reason.
+    """Add accepted rows to ``loan_table``, and rejected rows with their reason to ``quarantine``.
+
+    Both tables have the batch folders that the loan streams read and write.
 
     The decisions are checkpointed first so both outputs, and the returned
     frame, come from one evaluation.
     """
-    decided = decisions.checkpoint(eager=True)
+    decided, batch = decisions.checkpoint(eager=True), new_batch_id()
     (decided.filter(F.col("accepted")).select(*LOAN_COLUMNS)
-     .write.mode("append").parquet(loan_table))
+     .write.parquet(batch_folder(loan_table, batch)))
     (decided.filter(~F.col("accepted")).select(*LOAN_COLUMNS, "reason")
-     .write.mode("overwrite").parquet(quarantine))
+     .write.parquet(batch_folder(quarantine, batch)))
     return decided
 
 

@@ -108,7 +108,7 @@ WHERE NOT EXISTS (SELECT 1 FROM book_loans bl WHERE bl.instance_id = bi.instance
 
 def copies_never_lent(t: Tables) -> DataFrame:
     """Copies that no loan row has ever named."""
-    lent = t.book_loans.select("instance_id").filter(F.col("instance_id").isNotNull())
+    lent = t.book_loans.select("instance_id").filter(F.col("instance_id").isNotNull()).distinct()
     return (t.book_instances.join(lent, "instance_id", "left_anti")
             .select("instance_id", "book_id", "library_id", "instance_code"))
 
@@ -121,7 +121,7 @@ WHERE NOT EXISTS (SELECT 1 FROM book_instances bi WHERE bi.book_id = b.book_id)
 
 def books_without_copies(t: Tables) -> DataFrame:
     """Catalogued books with no physical copy in any branch."""
-    held = t.book_instances.select("book_id").filter(F.col("book_id").isNotNull())
+    held = t.book_instances.select("book_id").filter(F.col("book_id").isNotNull()).distinct()
     return t.books.join(held, "book_id", "left_anti").select("book_id", "title", "book_type_id")
 
 
@@ -133,7 +133,7 @@ WHERE NOT EXISTS (SELECT 1 FROM book_loans bl WHERE bl.user_id = u.user_id)
 
 def members_without_loans(t: Tables) -> DataFrame:
     """Members that no loan row names."""
-    borrowers = t.book_loans.select("user_id").filter(F.col("user_id").isNotNull())
+    borrowers = t.book_loans.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     return t.users.join(borrowers, "user_id", "left_anti").select("user_id", "user_name")
 
 

@@ -80,7 +80,7 @@ def december_book_loans_exact(t: Tables, year: int = 2023, month: int = 12) -> D
             .join(t.book_instances.select("instance_id", "book_id"), "instance_id")
             .join(books, "book_id")
             .select("book_id", "title", "loan_date"))
-    idle = (books.join(lent.select("book_id"), "book_id", "left_anti")
+    idle = (books.join(lent.select("book_id").distinct(), "book_id", "left_anti")
             .select("book_id", "title", F.lit(None).cast("date").alias("loan_date")))
     return lent.unionByName(idle).orderBy("title")
 

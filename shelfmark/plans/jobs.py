@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from shelfmark.plans import (admission, circulation, described, estimates, lending, maintenance,
-                             publishing, quality, reports)
+                             publishing, quality, reports, returns)
 from shelfmark.session import scratch_path
 from shelfmark.sources.catalog import load_tables, table_glob
 from shelfmark.streaming import loans as streams
@@ -243,7 +243,9 @@ def late_fee_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borrow_books(spark: SparkSession, root: str) -> DataFrame:
-    return lending.borrow_books(load_tables(spark, root))
+    base = scratch_path(spark, "borrow-books")
+    return lending.run_borrow_books(load_tables(spark, root), os.path.join(base, "loans"),
+                                    os.path.join(base, "rejected"))
 
 
 def loan_receipts(spark: SparkSession, root: str) -> DataFrame:
@@ -254,15 +256,31 @@ def concurrent_loan_limit(spark: SparkSession, root: str) -> DataFrame:
     return admission.concurrent_loan_limit(load_tables(spark, root))
 
 
+def member_overdue_aging(spark: SparkSession, root: str) -> DataFrame:
+    return returns.member_overdue_aging(load_tables(spark, root))
+
+
+def copy_turnover_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return returns.copy_turnover_by_genre(load_tables(spark, root))
+
+
+def library_opening_hours_check(spark: SparkSession, root: str) -> DataFrame:
+    return returns.library_opening_hours_check(load_tables(spark, root))
+
+
+def shelf_availability(spark: SparkSession, root: str) -> DataFrame:
+    return returns.shelf_availability(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write. Each writes under a fresh folder in the session's shared
 # checkpoint location and returns what it wrote.
 
 def admit_loans(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "admit-loans")
-    decisions = admission.admit_loans(load_tables(spark, root))
-    return admission.run_admission(decisions, os.path.join(base, "loans"),
-                                   os.path.join(base, "quarantine"))
+    t = load_tables(spark, root)
+    return admission.admit_feed(t, t.book_loans, os.path.join(base, "loans"),
+                                os.path.join(base, "quarantine"))
 
 
 def admit_loans_concurrent(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.window import Window
 from shelfmark.functions.lending import LOAN_DAYS, is_weekend, late_fee_rate, utc_date
 from shelfmark.operators.numbering import number_in_order
 from shelfmark.plans.described import reading_material_copies
+from shelfmark.sources.batches import batch_folder, new_batch_id
 from shelfmark.sources.catalog import Tables
 
 LOAN_LIMIT = 3
@@ -204,12 +205,12 @@ def run_borrow_books(t: Tables, loan_table: str, rejected_path: str,
     Decisions are checkpointed once so the loan table, the reject folder and
     the returned result all come from the same evaluation.
     """
-    decisions = borrow_books(t, limit).checkpoint(eager=True)
+    decisions, batch = borrow_books(t, limit).checkpoint(eager=True), new_batch_id()
     (decisions.filter(F.col("accepted"))
      .select("loan_id", "instance_id", "user_id", "loan_date", "due_date")
-     .write.mode("append").parquet(loan_table))
+     .write.parquet(batch_folder(loan_table, batch)))
     (decisions.filter(~F.col("accepted"))
-     .write.mode("overwrite").parquet(rejected_path))
+     .write.parquet(batch_folder(rejected_path, batch)))
     return decisions
 
 

@@ -155,6 +155,7 @@ def evolve_authors_columns(spark: SparkSession, root: str, output: str) -> DataF
 
     The steps are idempotent, so a table already in the declared shape is
     rewritten unchanged; a legacy ``name`` is split into the two new columns.
+    Columns that are not declared stay, after the others.
     """
     authors = spark.read.parquet(os.path.join(root, "authors.parquet"))
     if "name" in authors.columns:
@@ -165,7 +166,8 @@ def evolve_authors_columns(spark: SparkSession, root: str, output: str) -> DataF
     authors = add_columns(authors, {"author_name": (T.StringType(), None),
                                     "surname": (T.StringType(), None)}, if_absent=True)
     declared = SCHEMAS["authors"]
-    authors.select([F.col(f.name).cast(f.dataType) for f in declared.fields]) \
+    others = [c for c in authors.columns if c not in declared.fieldNames()]
+    authors.select([F.col(f.name).cast(f.dataType) for f in declared.fields] + others) \
         .write.mode("overwrite").parquet(output)
-    return spark.read.schema(declared).parquet(output)
+    return spark.read.parquet(output)
 

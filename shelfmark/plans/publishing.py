@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.plans.reports import AS_WRITTEN
-from shelfmark.sources.catalog import Tables
+from shelfmark.sources.catalog import SCHEMAS, Tables
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("report_name", T.StringType()),
                                T.StructField("row_count", T.LongType())])
@@ -22,6 +22,8 @@ def publish_reports(t: Tables, output: str) -> DataFrame:
     files once, so they read one snapshot. A rerun overwrites each folder.
     Row counts are read back from the written files.
     """
+    for table in SCHEMAS:
+        getattr(t, table, None)     # lists the files of every table before the first report runs
     counts = []
     for name, report in AS_WRITTEN.items():
         path = os.path.join(output, name)

@@ -209,7 +209,7 @@ WHERE EXISTS (SELECT 1 FROM book_loans bl
 
 def active_borrowers(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct names of members with a loan due on or after ``as_of``."""
-    active = t.book_loans.filter(F.col("due_date") >= as_date(as_of)).select("user_id")
+    active = t.book_loans.filter(F.col("due_date") >= as_date(as_of)).select("user_id").distinct()
     return t.users.join(active, "user_id", "left_semi").select("user_name").distinct()
 
 

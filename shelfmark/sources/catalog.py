@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("loan_date", D), ("due_date", D), ("received_at", TS)),
     "borrow_requests": _schema(("request_id", L), ("instance_id", L), ("user_id", L),
                                ("requested_at", TS)),
+    "loan_returns": _schema(("loan_id", L), ("returned_on", D)),
+    "library_closures": _schema(("closure_id", L), ("library_id", L), ("closed_from", D),
+                                ("closed_to", D)),
 }
 
 # Type of a column as feeds store it, where it differs from the end state.

@@ -21,8 +21,6 @@ earlier batches hold exactly the rows that arrived before the current one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.plans.admission import LOAN_COLUMNS, admit_loans
 from shelfmark.operators.ordering import LOAN_ARRIVAL_COLUMNS, nulls_first_key
 from shelfmark.plans.lending import LOAN_LIMIT, judge_requests
+from shelfmark.sources.batches import BATCH, batch_folder, read_batches
 from shelfmark.sources.catalog import Tables, feed_schema
 
-BATCH = "batch_id"
-
 
 def read_stream(spark: SparkSession, table: str, source: str,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -46,23 +43,6 @@ def read_stream(spark: SparkSession, table: str, source: str,
     return reader.parquet(source)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """Rows written by earlier micro-batches under ``path``; empty if none yet."""
-    try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-                               ).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.filter(F.col(BATCH) < before)
-    return df.select(*schema.fieldNames())
-
-
-def _batch_folder(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH}={batch_id}")
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -94,7 +74,7 @@ def dedup_loan_feed_stream(spark: SparkSession, source: str, output: str,
                                        for c in LOAN_COLUMNS if c != "loan_id"])
                   .join(earlier, "loan_id", "left_anti")
                   .select(*LOAN_COLUMNS))
-        firsts.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        firsts.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     return (read_stream(spark, "book_loans", source).writeStream.foreachBatch(keep_first)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -123,7 +103,7 @@ def daily_loans_per_library_stream(spark: SparkSession, source: str, t: Tables,
               .groupBy("library_id", "loan_date").agg(F.count(F.lit(1)).alias("loans")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -134,7 +114,9 @@ def read_daily_loans(spark: SparkSession, output: str) -> DataFrame:
     schema = T.StructType(_DAILY_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
     try:
         rows = spark.read.schema(schema).parquet(output)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _DAILY_SCHEMA)
     latest = (rows.groupBy("library_id", "loan_date")
               .agg(F.max_by("loans", BATCH).alias("loans")))
@@ -151,9 +133,9 @@ def admit_loans_stream(spark: SparkSession, source: str, t: Tables, loan_table:
         prior = read_batches(spark, loan_table, _LOAN_SCHEMA, before=batch_id)
         decided = admit_loans(t, limit, feed=batch, prior=prior).checkpoint(eager=True)
         (decided.filter(F.col("accepted")).select(*LOAN_COLUMNS)
-         .write.mode("overwrite").parquet(_batch_folder(loan_table, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(loan_table, batch_id)))
         (decided.filter(~F.col("accepted")).select(*LOAN_COLUMNS, "reason")
-         .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
 
     return (read_stream(spark, "book_loans", source).writeStream.foreachBatch(admit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -185,10 +167,10 @@ def borrow_books_stream(spark: SparkSession, source: str, t: Tables, decisions:
                  .join(earlier.select("request_id"), "request_id", "left_anti"))
         decided = (judge_requests(fresh, t, limit, prior_loans, first_number=handled + 1)
                    .drop("seq").checkpoint(eager=True))
-        decided.write.mode("overwrite").parquet(_batch_folder(decisions, batch_id))
+        decided.write.mode("overwrite").parquet(batch_folder(decisions, batch_id))
         (decided.filter(F.col("accepted"))
          .select("loan_id", "instance_id", "user_id", "loan_date", "due_date")
-         .write.mode("overwrite").parquet(_batch_folder(loan_table, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(loan_table, batch_id)))
 
     return (read_stream(spark, "borrow_requests", source).writeStream.foreachBatch(judge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
