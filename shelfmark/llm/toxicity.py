@@ -150,13 +150,14 @@ def learn_insults(labelled: DataFrame) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """docs (doc_id, text) with score; labelled (doc_id, toxic, text) is learned from.
+    """docs (doc_id, text) with score, learned from those that labelled (doc_id, toxic) marks.
 
-    labelled is cut to TRAINING_ROWS; a fifth of it calibrates.
+    labelled is cut to TRAINING_ROWS before it meets the texts; a fifth of it calibrates.
     """
     turn = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = materialised(labelled.where("toxic IS NOT NULL").select("doc_id").orderBy(*turn).limit(TRAINING_ROWS))
-    sample = labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text")
+    chosen = materialised(labelled.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(*turn).limit(TRAINING_ROWS))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     learned = learn_insults(sample.where(~calibrates))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
@@ -180,5 +181,5 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    return score_texts(docs, labels.join(docs, "doc_id")).select(
+    return score_texts(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
