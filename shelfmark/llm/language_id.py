@@ -2,8 +2,8 @@
 
 Texts become shares of hashed byte trigrams. One linear support vector machine
 per family, against all others, picks the family; within it, one machine for
-every pair of languages votes. Machines are small, so they are fitted by the
-driver on a bounded sample and sent to the tasks.
+every pair of languages votes. One task fits the machines on a bounded sample;
+they are small, and go to all tasks.
 
 Defined cases: a null text, or one without any letter, is ``und`` with score 0;
 with one learned language everything else is that language; without labelled
@@ -12,6 +12,7 @@ rows everything is ``und``; equal texts get equal answers.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -129,11 +130,19 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageM
                 yield pa.RecordBatch.from_arrays([part["lang"], pa.array([row.tobytes() for row in x], pa.binary())],
                                                  ["lang", "x"])
 
-    # ids holds at most rows ids, so it is safe to broadcast and its features to collect.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, rows = [], []
+        for batch in batches:
+            names += batch["lang"].to_pylist()
+            rows += [np.frombuffer(row, np.float32) for row in batch["x"].to_pylist()]
+        if rows:
+            model = LanguageModel(np.stack(rows), np.array(names, object))
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    # ids holds at most rows ids, so it is safe to broadcast, and their features fit into one task.
     sample = (labelled.join(F.broadcast(ids), "doc_id").select("lang", "text")
-              .mapInArrow(shares, "lang string, x binary").orderBy("lang", "x").limit(2 * rows).toArrow())
-    x = np.stack([np.frombuffer(row, np.float32) for row in sample["x"].to_pylist()])
-    return LanguageModel(x, np.array(sample["lang"].to_pylist(), object))
+              .mapInArrow(shares, "lang string, x binary").orderBy("lang", "x").limit(2 * rows))
+    return pickle.loads(sample.coalesce(1).mapInArrow(fit, "model binary").first().model)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
