@@ -229,34 +229,33 @@ def avg_loans_per_copy_by_country(t: Tables) -> DataFrame:
 
 # --------------------------------------------------------------------------
 AUTHOR_COHORTS_SQL = """
-WITH written AS (
-  SELECT DISTINCT au.author_id, b.book_id, b.book_type_id
-  FROM authorship au JOIN books b ON b.book_id = au.book_id),
-prolific AS (
+WITH prolific AS (
   SELECT a.author_id, a.date_of_birth, a.gender_id FROM authors a
   JOIN genders g ON g.gender_id = a.gender_id
   WHERE a.date_of_birth IS NOT NULL
-    AND (SELECT COUNT(*) FROM written w WHERE w.author_id = a.author_id) > 5)
-SELECT bt.type_name AS genre, CAST(floor(year(p.date_of_birth) / 10) * 10 AS INTEGER) AS decade,
+    AND (SELECT COUNT(DISTINCT b.book_id) FROM authorship au JOIN books b ON b.book_id = au.book_id
+         WHERE au.author_id = a.author_id) > 5),
+working AS (SELECT author_id, unnest(professions) AS profession FROM author_details)
+SELECT w.profession, CAST(floor(year(p.date_of_birth) / 10) * 10 AS INTEGER) AS decade,
        CASE p.gender_id WHEN 1 THEN 'MUŠKI' WHEN 2 THEN 'ŽENSKI' WHEN 0 THEN 'NEPOZNATO'
             ELSE 'OSTALO' END AS gender,
        COUNT(DISTINCT p.author_id) AS author_count
-FROM prolific p JOIN written w ON w.author_id = p.author_id
-JOIN book_types bt ON bt.book_type_id = w.book_type_id
+FROM prolific p JOIN working w ON w.author_id = p.author_id
+WHERE w.profession IS NOT NULL
 GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT p.author_id) >= 10
-ORDER BY decade, genre, gender
+ORDER BY decade, profession, gender
 """
 
 
 def author_cohorts(t: Tables, more_than_books: int = 5, min_authors: int = 10) -> DataFrame:
-    """Prolific authors counted by profession (genre written), birth decade and gender.
+    """Prolific authors counted by profession, birth decade and gender.
 
-    Groups under ``min_authors`` are hidden. Ordered by decade.
+    An author counts once under each profession. Groups under ``min_authors``
+    are hidden. Ordered by decade.
     """
-    written = (t.authorship.select("author_id", "book_id")
-               .join(t.books.select("book_id", "book_type_id"), "book_id")
-               .dropDuplicates(["author_id", "book_id"]))
-    prolific = (written.groupBy("author_id").agg(F.count(F.lit(1)).alias("books"))
+    prolific = (t.authorship.select("author_id", "book_id").distinct()
+                .join(t.books.select("book_id"), "book_id")
+                .groupBy("author_id").agg(F.count(F.lit(1)).alias("books"))
                 .filter(F.col("books") > more_than_books).select("author_id"))
     authors = (t.authors.filter(F.col("date_of_birth").isNotNull())
                .join(t.genders.select("gender_id"), "gender_id", "left_semi")
@@ -264,12 +263,14 @@ def author_cohorts(t: Tables, more_than_books: int = 5, min_authors: int = 10) -
                .select("author_id",
                        (F.floor(F.year("date_of_birth") / 10) * 10).cast("int").alias("decade"),
                        gender_label("gender_id").alias("gender")))
-    types = t.book_types.select("book_type_id", F.col("type_name").alias("genre"))
-    return (authors.join(written, "author_id").join(types, "book_type_id")
-            .groupBy("genre", "decade", "gender")
+    working = (t.get("author_details")
+               .select("author_id", F.explode(F.array_distinct("professions")).alias("profession"))
+               .filter(F.col("profession").isNotNull()))
+    return (authors.join(working, "author_id")
+            .groupBy("profession", "decade", "gender")
             .agg(F.countDistinct("author_id").alias("author_count"))
             .filter(F.col("author_count") >= min_authors)
-            .orderBy("decade", "genre", "gender"))
+            .orderBy("decade", "profession", "gender"))
 
 
 # --------------------------------------------------------------------------

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "borrow_requests": _schema(("request_id", L), ("instance_id", L), ("user_id", L),
                                ("requested_at", TS)),
     "loan_returns": _schema(("loan_id", L), ("returned_on", D)),
+    "author_details": _schema(("author_id", L), ("date_of_death", D), ("professions", T.ArrayType(S))),
     "library_closures": _schema(("closure_id", L), ("library_id", L), ("closed_from", D),
                                 ("closed_to", D)),
 }
