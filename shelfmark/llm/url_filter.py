@@ -3,7 +3,10 @@
 The longest rule that fits a URL decides it. URLs that no rule fits are judged
 by gradient-boosted trees over lexical features (length, depth, digit ratio,
 character entropy, parameter counts, statistics of the host's suffix), trained
-on labelled URLs; by default those are the URLs that the rules decide.
+on labelled URLs; by default those are the URLs that the rules decide. Both
+verdicts weigh the same in training, and a URL is blocked only if the trees are
+sure of it. Suffixes whose labels all agree are left out where others have both
+verdicts: from them the trees would learn to block a suffix, not a kind of URL.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path
 and fits no rule; equal URLs get equal verdicts; with labels of one kind only,
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shelfmark.llm.common import materialised, read, small_side
 
@@ -33,6 +36,9 @@ RULES = (
 # At most this many labelled URLs train the trees, picked by a hash of the URL.
 TRAINING_ROWS = 20_000
 
+# Probability from which the trees' judgement blocks a URL.
+BLOCK_FROM = 0.8
+
 FEATURES = ("url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy",
             "parameters", "hyphens", "suffix_urls", "suffix_hosts", "suffix_length", "suffix_digits")
 
@@ -93,20 +99,27 @@ def suffix_statistics(features: DataFrame) -> DataFrame:
 
 
 def judge_by_trees(features: DataFrame, label: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """features (url and FEATURES) with predicted: 1.0 if the trees would block the URL.
+    """features (url, suffix and FEATURES) with predicted: the probability that the URL is to be blocked.
 
     label is 1.0 (block), 0.0 (allow) or null (not labelled).
     """
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     labelled = (features.withColumn("label", label).where("label IS NOT NULL")
-                .select("label", F.xxhash64("url").alias("turn"), *FEATURES))
+                .select("label", "suffix", F.xxhash64("url").alias("turn"), *FEATURES))
     sample = materialised(labelled.orderBy("turn", *FEATURES).limit(training_rows))
     kinds = [row.label for row in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return features.withColumn("predicted", F.lit(kinds[0] if kinds else 0.0))
-    model = GBTClassifier(maxIter=15, maxDepth=4, maxBins=64, seed=7).fit(vectors.transform(sample))
+    # Windows over the bounded sample.
+    suffix, verdict = Window.partitionBy("suffix"), Window.partitionBy("label")
+    mixed = sample.withColumn("mixed", F.min("label").over(suffix) < F.max("label").over(suffix))
+    if not mixed.where("mixed").isEmpty():
+        mixed = mixed.where("mixed")
+    weighed = mixed.withColumn("weight", 1 / F.count("*").over(verdict)).orderBy("turn", *FEATURES)
+    model = GBTClassifier(maxIter=15, maxDepth=4, maxBins=64, minInstancesPerNode=20, weightCol="weight",
+                          seed=7).fit(vectors.transform(weighed))
     return model.transform(vectors.transform(features)).withColumn(
-        "predicted", F.col("prediction")).drop("features", "rawPrediction", "probability", "prediction")
+        "predicted", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
@@ -120,7 +133,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
     judged = judge_by_trees(features, (F.col("matched.verdict") == "block").cast("double"), training_rows)
     return judged.select(
         "page_id", "host", "path", F.col("matched.rule").alias("rule"),
-        F.coalesce("matched.verdict", F.when(F.col("predicted") == 1.0, "block").otherwise("allow")).alias("verdict"))
+        F.coalesce("matched.verdict", F.when(F.col("predicted") >= BLOCK_FROM, "block").otherwise("allow")).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
