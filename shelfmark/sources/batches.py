@@ -18,20 +18,37 @@ BATCH = "batch_id"
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
+                 before: int | None = None, after: int | None = None) -> DataFrame:
     """Rows written under ``path`` so far; empty if nothing was written yet."""
+    fields = [f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())]
     try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-                               ).parquet(path)
+        df = spark.read.schema(T.StructType(fields)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.filter(F.col(BATCH) < before)
+    if after is not None:
+        df = df.filter(F.col(BATCH) > after)
     return df.select(*schema.fieldNames())
 
 
+def require_own_batches(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Refuse a stream with a new checkpoint on a table that a stream has filled.
+
+    It would number its batches from 0 again and overwrite the earlier ones.
+    """
+    try:
+        spark.read.text(os.path.join(checkpoint, "metadata"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        streamed = read_batches(spark, path, T.StructType([T.StructField(BATCH, T.LongType())]), after=-1)
+        if not streamed.isEmpty():
+            raise ValueError(f"{path} was filled by a stream with another checkpoint than {checkpoint}") from None
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH}={batch_id}")
 

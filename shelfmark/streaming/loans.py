@@ -17,6 +17,8 @@ replayed micro-batch changes nothing:
 Sources deliver rows in arrival order across micro-batches (a file stream
 takes files in modification-time order, one per trigger by default), so the
 earlier batches hold exactly the rows that arrived before the current one.
+A stream with a new checkpoint does not start on a table that a stream has
+filled, because its batches would replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.plans.admission import LOAN_COLUMNS, admit_loans
 from shelfmark.operators.ordering import LOAN_ARRIVAL_COLUMNS, nulls_first_key
 from shelfmark.plans.lending import LOAN_LIMIT, judge_requests
-from shelfmark.sources.batches import BATCH, batch_folder, read_batches
+from shelfmark.sources.batches import BATCH, batch_folder, read_batches, require_own_batches
 from shelfmark.sources.catalog import Tables, feed_schema
 
 
@@ -64,6 +66,8 @@ def dedup_loan_feed_stream(spark: SparkSession, source: str, output: str,
     anti-join against the output, however late the repeat comes.
     """
 
+    require_own_batches(spark, output, checkpoint)
+
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, output, _LOAN_SCHEMA, before=batch_id).select("loan_id")
         keyed = batch.withColumn("_arrival", nulls_first_key(batch, LOAN_ARRIVAL_COLUMNS, None))
@@ -97,6 +101,7 @@ def daily_loans_per_library_stream(spark: SparkSession, source: str, t: Tables,
     No watermark: a row months late still counts. The state holds one count
     per branch and day, a size bounded by the calendar.
     """
+    require_own_batches(spark, output, checkpoint)
     copies = (t.book_instances.select("instance_id", "library_id")
               .filter(F.col("library_id").isNotNull()))
     counts = (read_stream(spark, "book_loans", source).join(copies, "instance_id")
@@ -129,6 +134,8 @@ def admit_loans_stream(spark: SparkSession, source: str, t: Tables, loan_table:
                        limit: int = LOAN_LIMIT) -> StreamingQuery:
     """Admit the loan feed as it arrives, with the rules of batch admission."""
 
+    require_own_batches(spark, loan_table, checkpoint)
+
     def admit(batch: DataFrame, batch_id: int) -> None:
         prior = read_batches(spark, loan_table, _LOAN_SCHEMA, before=batch_id)
         decided = admit_loans(t, limit, feed=batch, prior=prior).checkpoint(eager=True)
@@ -158,6 +165,8 @@ def borrow_books_stream(spark: SparkSession, source: str, t: Tables, decisions:
     each member's quota from the loans accepted there.
     """
 
+    require_own_batches(spark, decisions, checkpoint)
+
     def judge(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, decisions, _DECISION_SCHEMA, before=batch_id)
         handled = earlier.agg(F.count(F.lit(1)).alias("n")).first()["n"]

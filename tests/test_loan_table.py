@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from builders import tables
 
 from shelfmark.plans import admission, lending
@@ -43,6 +44,11 @@ def test_stream_continues_a_table_filled_in_batch(spark, scratch):
     spark.createDataFrame([_loan(2), _loan(3), _loan(4)], SCHEMAS["book_loans"]).coalesce(1).write.parquet(feed)
     streams.run_to_end(streams.admit_loans_stream(spark, feed, t, loans, quarantine, os.path.join(scratch, "c")))
     assert _admitted(spark, loans) == [1, 2, 3]
+    # The same checkpoint goes on; a new one would overwrite what the first stream admitted.
+    streams.run_to_end(streams.admit_loans_stream(spark, feed, t, loans, quarantine, os.path.join(scratch, "c")))
+    with pytest.raises(ValueError):
+        streams.admit_loans_stream(spark, feed, t, loans, quarantine, os.path.join(scratch, "new"))
+    assert _admitted(spark, loans) == [1, 2, 3]
 
 
 def test_borrowing_writes_loans_and_rejects(spark, scratch):
