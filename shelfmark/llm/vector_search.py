@@ -23,9 +23,9 @@ NEIGHBOURS = 20
 # Vectors that the parts are learned from, picked by a hash of their ids.
 SAMPLE_ROWS = 12_000
 
-# Vectors per part that is aimed at, and most parts: a power of two.
-PART_ROWS = 1500
-MOST_PARTS = 256
+# Parts, a power of two: the same at every size, so that the parts a query visits, and the candidates
+# it gets from them, do not become more with the table. Large parts are compared in blocks.
+PARTS = 64
 
 # Share of the sample's true neighbours that the parts sent to must hold.
 SAMPLE_RECALL = 0.95
@@ -123,11 +123,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def learn_partitions(vectors: DataFrame) -> Partitions | None:
     """Fit on the sample of usable vectors; None if there is none."""
-    rows = vectors.count()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
-    if not rows:
+    if not len(sample):
         return None
-    parts = 1 << max(0, min(MOST_PARTS, rows // PART_ROWS, len(sample) // 40).bit_length() - 1)
+    parts = 1 << max(0, min(PARTS, len(sample) // 40).bit_length() - 1)
     return Partitions(_matrix(sample["embedding"]).astype(np.float32), parts)
 
 
@@ -190,7 +189,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     schema = ", ".join(f"{n} {t}" for n, t in vectors.dtypes) + ", parts array<int>"
     indexed = materialised(vectors.mapInArrow(placed(1), schema)
                            .select("vec_id", "embedding", F.col("parts")[0].alias("part")))
-    # One row per part, MOST_PARTS at most.
+    # One row per part, PARTS at most.
     sizes = {row.part: row["count"] for row in indexed.groupBy("part").count().collect()}
     size_of = F.array(*[F.lit(sizes.get(p, 0)) for p in range(model.parts)])
     # The most probable parts, and further ones until they hold enough vectors for a full list.
