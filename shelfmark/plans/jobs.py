@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from shelfmark.plans import (admission, circulation, described, estimates, lending, maintenance,
-                             publishing, quality, reports, returns)
+                             publishing, quality, reports, returns, suggestions)
 from shelfmark.session import scratch_path
 from shelfmark.sources.catalog import load_tables, table_glob
 from shelfmark.streaming import loans as streams
@@ -272,6 +272,10 @@ def shelf_availability(spark: SparkSession, root: str) -> DataFrame:
     return returns.shelf_availability(load_tables(spark, root))
 
 
+def also_borrowed_books(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.also_borrowed_books(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write. Each writes under a fresh folder in the session's shared
 # checkpoint location and returns what it wrote.
@@ -290,6 +294,10 @@ def admit_loans_concurrent(spark: SparkSession, root: str) -> DataFrame:
                                    os.path.join(base, "quarantine"))
 
 
+def settle_returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.run_settlement(load_tables(spark, root), scratch_path(spark, "returns-without-loan"))
+
+
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "catalogue")
     return maintenance.load_catalogue(spark, root, os.path.join(base, "tables"),

@@ -1,11 +1,12 @@
-"""Reports that take returned copies and closed days into account."""
+"""Returned copies: their settlement, and reports that take them and closed days into account."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.lending import as_date
+from shelfmark.functions.lending import as_date, late_fee_rate
+from shelfmark.plans.described import reading_material_copies
 from shelfmark.plans.reports import DEFAULT_AS_OF
 from shelfmark.sources.catalog import Tables
 
@@ -147,7 +148,55 @@ def shelf_availability(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
             .withColumn("copies_available", F.col("copies") - F.col("copies_out")))
 
 
+# --------------------------------------------------------------------------
+SETTLE_RETURNS_SQL = """
+WITH back AS (
+  SELECT loan_id, MIN(returned_on) AS returned_on FROM loan_returns
+  WHERE returned_on IS NOT NULL GROUP BY loan_id),
+settled AS (
+  SELECT bl.loan_id, bl.user_id, bl.instance_id, bl.due_date, back.returned_on,
+         CAST(GREATEST(COALESCE(back.returned_on - bl.due_date, 0), 0) AS INTEGER) AS days_late,
+         dayofweek(back.returned_on) IN (0, 6) AS weekend, COALESCE(b.book_type_id = 1, FALSE) AS reading_material
+  FROM book_loans bl JOIN back ON back.loan_id = bl.loan_id
+  LEFT JOIN book_instances bi ON bi.instance_id = bl.instance_id
+  LEFT JOIN books b ON b.book_id = bi.book_id),
+priced AS (
+  SELECT *, CASE WHEN month(returned_on) BETWEEN 6 AND 9 THEN CASE WHEN weekend THEN 20 ELSE 30 END
+                 WHEN reading_material THEN 50 WHEN weekend THEN 20 ELSE 40 END AS rate FROM settled)
+SELECT loan_id, user_id, instance_id, due_date, returned_on, days_late,
+       CAST(rate AS INTEGER) AS late_fee_per_day, CAST(rate * days_late AS BIGINT) AS fee
+FROM priced
+"""
+
+
+def settle_returns(t: Tables) -> DataFrame:
+    """Loans whose copy came back, with the late fee due at the return's own rate.
+
+    The first dated scan of a loan counts. Loans that share an id are all
+    settled by it, since a return does not say which of them it means.
+    """
+    back = (t.get("loan_returns").filter(F.col("returned_on").isNotNull())
+            .groupBy("loan_id").agg(F.min("returned_on").alias("returned_on")))
+    late = F.greatest(F.coalesce(F.datediff("returned_on", "due_date"), F.lit(0)), F.lit(0))
+    return (t.book_loans.join(back, "loan_id").join(reading_material_copies(t), "instance_id", "left")
+            .select("loan_id", "user_id", "instance_id", "due_date", "returned_on", late.alias("days_late"),
+                    late_fee_rate("returned_on", F.col("is_reading_material")).alias("late_fee_per_day"))
+            .withColumn("fee", F.col("late_fee_per_day").cast("long") * F.col("days_late")))
+
+
+def returns_without_loan(t: Tables) -> DataFrame:
+    """Scanned returns whose loan id no loan has."""
+    return t.get("loan_returns").join(t.book_loans.select("loan_id").distinct(), "loan_id", "left_anti")
+
+
+def run_settlement(t: Tables, quarantine: str) -> DataFrame:
+    """Settle all returns; those that name no loan are written to ``quarantine``."""
+    returns_without_loan(t).write.parquet(quarantine)
+    return settle_returns(t)
+
+
 RETURNS_FUNCS = {
+    "settle_returns": settle_returns,
     "member_overdue_aging": member_overdue_aging,
     "copy_turnover_by_genre": copy_turnover_by_genre,
     "library_opening_hours_check": library_opening_hours_check,
@@ -155,6 +204,7 @@ RETURNS_FUNCS = {
 }
 
 RETURNS_SQLS = {
+    "settle_returns": SETTLE_RETURNS_SQL,
     "member_overdue_aging": MEMBER_OVERDUE_AGING_SQL,
     "copy_turnover_by_genre": COPY_TURNOVER_BY_GENRE_SQL,
     "library_opening_hours_check": LIBRARY_OPENING_HOURS_CHECK_SQL,
