@@ -14,7 +14,7 @@ from decimal import Decimal
 
 TABLES = ["countries", "genders", "book_types", "libraries", "users", "authors", "books",
           "authorship", "book_instances", "book_loans", "borrow_requests", "loan_returns",
-          "library_closures", "author_details"]
+          "library_closures", "author_details", "catalogue_additions"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -28,8 +28,8 @@ from pyspark.sql.window import Window
 from shelfmark.functions.lending import LOAN_DAYS, is_weekend, late_fee_rate, utc_date
 from shelfmark.operators.numbering import number_in_order
 from shelfmark.plans.described import reading_material_copies
-from shelfmark.sources.batches import batch_folder, new_batch_id
-from shelfmark.sources.catalog import Tables
+from shelfmark.sources.batches import batch_folder, new_batch_id, read_batches
+from shelfmark.sources.catalog import Tables, feed_schema
 
 LOAN_LIMIT = 3
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -86,6 +86,30 @@ FROM r
 """
 
 
+def numbered_requests(requests: DataFrame, t: Tables, first_number: int = 1) -> DataFrame:
+    """Distinct requests with their number, their loan dates and whether copy and member are known."""
+    numbered = number_in_order(requests, REQUEST_ORDER, "seq", start=first_number)
+    copies = t.book_instances.select("instance_id", F.lit(True).alias("_copy"))
+    users = t.users.select("user_id", F.lit(True).alias("_user"))
+    return (numbered.join(copies, "instance_id", "left").join(users, "user_id", "left")
+            .withColumn("known_instance", F.col("instance_id").isNull()
+                        | F.coalesce("_copy", F.lit(False)))
+            .withColumn("known_user", F.col("user_id").isNull()
+                        | F.coalesce("_user", F.lit(False)))
+            .withColumn("loan_date", utc_date("requested_at"))
+            .withColumn("due_date", F.date_add("loan_date", LOAN_DAYS)))
+
+
+def _decisions(judged: DataFrame, over_limit: F.Column) -> DataFrame:
+    reason = (F.when(over_limit, F.lit("loan_limit"))
+              .when(~F.col("known_instance"), F.lit("unknown_instance"))
+              .when(~F.col("known_user"), F.lit("unknown_user")))
+    return (judged.withColumn("reason", reason)
+            .withColumn("accepted", F.col("reason").isNull())
+            .withColumn("loan_id", F.when(F.col("accepted"), F.col("seq")))
+            .select(*DECISION_COLUMNS, "seq"))
+
+
 def judge_requests(requests: DataFrame, t: Tables, limit: int = LOAN_LIMIT,
                    prior_loans: DataFrame | None = None, first_number: int = 1) -> DataFrame:
     """Number and judge distinct requests; one row per request with the decision.
@@ -93,29 +117,14 @@ def judge_requests(requests: DataFrame, t: Tables, limit: int = LOAN_LIMIT,
     ``prior_loans`` (user_id, loans) holds loans already accepted per member
     before these requests, so the same rules can continue an earlier run.
     """
-    numbered = number_in_order(requests, REQUEST_ORDER, "seq", start=first_number)
-    copies = t.book_instances.select("instance_id", F.lit(True).alias("_copy"))
-    users = t.users.select("user_id", F.lit(True).alias("_user"))
-    judged = (numbered.join(copies, "instance_id", "left").join(users, "user_id", "left")
-              .withColumn("known_instance", F.col("instance_id").isNull()
-                          | F.coalesce("_copy", F.lit(False)))
-              .withColumn("known_user", F.col("user_id").isNull()
-                          | F.coalesce("_user", F.lit(False)))
-              .withColumn("loan_date", utc_date("requested_at"))
-              .withColumn("due_date", F.date_add("loan_date", LOAN_DAYS)))
+    judged = numbered_requests(requests, t, first_number)
     candidates = judged.filter(F.col("known_instance") & F.col("known_user")
                                & F.col("user_id").isNotNull())
     cutoff = member_cutoffs(candidates, limit, prior_loans)
     decided = judged.join(cutoff, "user_id", "left")
     over_limit = F.col("user_id").isNotNull() & F.col("cutoff").isNotNull() & \
         (F.col("seq") > F.col("cutoff"))
-    reason = (F.when(over_limit, F.lit("loan_limit"))
-              .when(~F.col("known_instance"), F.lit("unknown_instance"))
-              .when(~F.col("known_user"), F.lit("unknown_user")))
-    return (decided.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
-            .withColumn("loan_id", F.when(F.col("accepted"), F.col("seq")))
-            .select(*DECISION_COLUMNS, "seq"))
+    return _decisions(decided, over_limit)
 
 
 def member_cutoffs(candidates: DataFrame, limit: int,
@@ -205,7 +214,11 @@ def run_borrow_books(t: Tables, loan_table: str, rejected_path: str,
     Decisions are checkpointed once so the loan table, the reject folder and
     the returned result all come from the same evaluation.
     """
-    decisions, batch = borrow_books(t, limit).checkpoint(eager=True), new_batch_id()
+    return _write_decisions(borrow_books(t, limit), loan_table, rejected_path)
+
+
+def _write_decisions(decisions: DataFrame, loan_table: str, rejected_path: str) -> DataFrame:
+    decisions, batch = decisions.checkpoint(eager=True), new_batch_id()
     (decisions.filter(F.col("accepted"))
      .select("loan_id", "instance_id", "user_id", "loan_date", "due_date")
      .write.parquet(batch_folder(loan_table, batch)))
@@ -214,6 +227,81 @@ def run_borrow_books(t: Tables, loan_table: str, rejected_path: str,
     return decisions
 
 
+# --------------------------------------------------------------------------
+# Borrowing against a loan table in use, with a limit on loans open at once.
+
+def _open_loans(days: DataFrame, loans: DataFrame) -> DataFrame:
+    """``days`` (user_id, loan_date, wanted) with ``loans``, how many loans the member has open that day.
+
+    Loans are reduced to changes per member and day, so the running count
+    sees at most one row for each day of the calendar.
+    """
+    held = (loans.filter(F.col("loan_date") <= F.col("due_date"))
+            .join(days.select("user_id").distinct(), "user_id", "left_semi"))
+    change = lambda day, n: F.struct(day.alias("loan_date"), F.lit(n).alias("change"))
+    changes = (held.select("user_id", F.explode(F.array(
+                   change(F.col("loan_date"), 1), change(F.date_add("due_date", 1), -1))).alias("at"))
+               .groupBy("user_id", "at.loan_date").agg(F.sum("at.change").alias("change")))
+    so_far = Window.partitionBy("user_id").orderBy("loan_date")
+    return (changes.join(days, ["user_id", "loan_date"], "full")
+            .withColumn("loans", F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("int"))
+            .filter(F.col("wanted").isNotNull()).select("user_id", "loan_date", "wanted", "loans"))
+
+
+def _room_per_day(days: DataFrame, limit: int) -> DataFrame:
+    """(user_id, loan_date, room): how many more loans each member may open that day.
+
+    Members' days are taken in order, carrying the days of the loans that
+    these requests opened and that are still open.
+    """
+    start = F.expr("struct(cast(array() AS array<date>) AS lent, "
+                   "cast(array() AS array<struct<loan_date: date, room: int>>) AS rooms)")
+
+    def next_day(state, day):
+        lent = F.filter(state["lent"], lambda d: F.date_add(d, LOAN_DAYS) >= day["loan_date"])
+        room = F.greatest(F.lit(0), F.lit(limit) - day["loans"] - F.size(lent))
+        opened = F.array_repeat(day["loan_date"], F.least(room, day["wanted"]))
+        today = F.struct(day["loan_date"].alias("loan_date"), room.alias("room"))
+        return F.struct(F.concat(lent, opened).alias("lent"),
+                        F.concat(state["rooms"], F.array(today)).alias("rooms"))
+
+    return (days.groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(F.struct("loan_date", "loans", "wanted"))).alias("days"))
+            .select("user_id", F.explode(F.aggregate("days", start, next_day, lambda s: s["rooms"])).alias("day"))
+            .select("user_id", "day.*"))
+
+
+def borrow_against_loans(t: Tables, loans: DataFrame, limit: int = LOAN_LIMIT) -> DataFrame:
+    """Decisions for every distinct request when ``loans`` are already in the loan table.
+
+    A member may have ``limit`` loans open at once, earlier ones included;
+    loan ids continue after the largest one taken. All requests of a member on
+    one day face the same open loans, so the first that fit are accepted, and
+    only their number has to be carried from day to day.
+    """
+    last = loans.agg(F.max("loan_id")).first()[0] or 0
+    judged = numbered_requests(distinct_requests(t), t, last + 1).checkpoint(eager=True)
+    members = judged.filter(F.col("user_id").isNotNull())
+    candidate = F.col("known_instance") & F.col("known_user")
+    days = members.groupBy("user_id", "loan_date").agg(F.count(F.when(candidate, 1)).cast("int").alias("wanted"))
+    room = _room_per_day(_open_loans(days, loans), limit)
+    in_turn = Window.partitionBy("user_id", "loan_date").orderBy("seq")
+    filled = (members.filter(candidate).select("user_id", "loan_date", "seq")
+              .withColumn("place", F.row_number().over(in_turn)).filter(F.col("place") <= limit)
+              .join(room, ["user_id", "loan_date"]).filter(F.col("place") == F.col("room"))
+              .select("user_id", "loan_date", F.col("seq").alias("last_fitting")))
+    decided = (judged.join(room, ["user_id", "loan_date"], "left")
+               .join(filled, ["user_id", "loan_date"], "left"))
+    over_limit = F.coalesce((F.col("room") == 0) | (F.col("seq") > F.col("last_fitting")), F.lit(False))
+    return _decisions(decided, over_limit).drop("seq")
+
+
+def borrow_into(t: Tables, loan_table: str, rejected_path: str, limit: int = LOAN_LIMIT) -> DataFrame:
+    """Judge the requests against the loans in ``loan_table`` and add the accepted ones to it."""
+    loans = read_batches(t.spark, loan_table, feed_schema("book_loans"))
+    return _write_decisions(borrow_against_loans(t, loans, limit), loan_table, rejected_path)
+
+
 LENDING_FUNCS = {
     "reading_material_flags": reading_material_flags,
     "late_fee_rates": late_fee_rates,

@@ -5,6 +5,7 @@ Parquet tables cannot enforce constraints or change a column in place, so:
 * :func:`load_catalogue` validates the nine catalogue tables against the
   declared rules, parents before children, writes the accepted rows as typed
   tables and quarantines the rest with the first rule each row broke;
+* :func:`append_catalogue` adds rows to a catalogue in use under the same rules;
 * :func:`retype_columns`, :func:`drop_columns` and :func:`add_columns`
   rewrite a table under a changed schema into a new location, refusing the
   changes the schema script's statements would refuse.
@@ -23,7 +24,7 @@ from shelfmark.operators.ordering import ROW_ID, with_row_ids
 from shelfmark.session import ensure_checkpoint_dir
 from shelfmark.sources.catalog import (ALLOWED_AUTHORSHIP_TYPES, ALLOWED_BOOK_TYPES,
                                        ALLOWED_GENDER_NAMES, CATALOGUE_ORDER, FOREIGN_KEYS,
-                                       MAX_LENGTH, REQUIRED, SCHEMAS, key_of, read_table)
+                                       MAX_LENGTH, REQUIRED, SCHEMAS, append_rows, key_of, read_table)
 
 ALLOWED_VALUES = {
     ("genders", "gender_name"): ALLOWED_GENDER_NAMES,
@@ -111,6 +112,74 @@ def load_catalogue(spark: SparkSession, root: str, output: str, quarantine: str)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+# --------------------------------------------------------------------------
+# Catalogue tables that additions can name, parents before children.
+GROWING_TABLES = ["authors", "books", "authorship", "book_instances"]
+
+
+def _known_keys(existing: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The keys of ``wanted`` that ``existing`` holds too, once each, as column ``name``.
+
+    A table in use is far larger than what is added to it, so it is reduced to
+    the keys asked for before anything else is joined.
+    """
+    keys = existing.select(F.col(existing.columns[0]).alias(name))
+    return keys.join(wanted.select(name).distinct(), name, "left_semi").distinct()
+
+
+def judge_additions(rows: DataFrame, table: str, parents: dict[str, DataFrame], existing: DataFrame) -> DataFrame:
+    """Additions to ``table`` with ``reason``, the kind of the first rule each breaks, or NULL.
+
+    A key belongs to the table's own row or else to the addition with the
+    smallest ``addition_id``, whether or not that one is accepted.
+    """
+    key = key_of(table)
+    own_rule = F.regexp_replace(F.split_part(row_rule_failure(table), F.lit(":"), F.lit(1)),
+                                "^invalid_value$", "invalid_role")
+    first = rows.groupBy(key).agg(F.min("addition_id").alias("_first"))
+    taken = _known_keys(existing, rows, key).withColumn("_taken", F.lit(True))
+    judged = (rows.withColumn("reason", own_rule).join(first, key, "left").join(taken, key, "left")
+              .withColumn("reason", F.coalesce("reason", F.when(
+                  F.col("_taken") | (F.col("addition_id") > F.col("_first")), F.lit("duplicate_key"))))
+              .drop("_first", "_taken"))
+    for child, column, parent in FOREIGN_KEYS:
+        if child == table:
+            known = _known_keys(parents[parent], rows, column).withColumn("_known", F.lit(True))
+            judged = (judged.join(known, column, "left")
+                      .withColumn("reason", F.coalesce("reason", F.when(
+                          F.col(column).isNotNull() & F.col("_known").isNull(), F.lit("unknown_reference"))))
+                      .drop("_known"))
+    return judged.select("addition_id", *SCHEMAS[table].fieldNames(), "reason")
+
+
+def append_catalogue(spark: SparkSession, additions: DataFrame, catalogue: str, quarantine: str) -> DataFrame:
+    """Add rows to the tables under ``catalogue``, which :func:`load_catalogue` wrote.
+
+    Each addition names its table in ``table_name`` and fills that table's
+    columns. Accepted rows are appended, so that later tables can refer to
+    them; the others go to ``quarantine/<table>`` with their reason. Returns
+    one decision per addition.
+    """
+    ensure_checkpoint_dir(spark)
+    tables = {name: spark.read.schema(SCHEMAS[name]).parquet(os.path.join(catalogue, name))
+              for name in CATALOGUE_ORDER}
+    strays = (additions.filter(~F.col("table_name").isin(GROWING_TABLES) | F.col("table_name").isNull())
+              .withColumn("reason", F.lit("unknown_table")))
+    strays.write.mode("append").parquet(os.path.join(quarantine, "unknown"))
+    decisions = strays.select("addition_id", "table_name", "reason")
+    for table in GROWING_TABLES:
+        columns = SCHEMAS[table].fieldNames()
+        rows = additions.filter(F.col("table_name") == table).select("addition_id", *columns)
+        judged = judge_additions(rows, table, tables, tables[table]).checkpoint(eager=True)
+        accepted = judged.filter(F.col("reason").isNull()).select(*columns)
+        append_rows(accepted, os.path.join(catalogue, table), table)
+        (judged.filter(F.col("reason").isNotNull()).withColumn("table_name", F.lit(table))
+         .write.mode("append").parquet(os.path.join(quarantine, table)))
+        tables[table] = tables[table].unionByName(accepted)
+        decisions = decisions.unionByName(judged.select("addition_id", F.lit(table).alias("table_name"), "reason"))
+    return decisions.select("addition_id", "table_name", F.col("reason").isNull().alias("accepted"), "reason")
+
+
 # --------------------------------------------------------------------------
 def retype_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     """Cast columns to new types; an unknown column is an error."""

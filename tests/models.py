@@ -74,5 +74,31 @@ def concurrent_rejections(rows: list[dict], limit: int = 3) -> list[tuple]:
     return out
 
 
+def borrow(requests: list[dict], loans: list[dict], copies: set, users: set, limit: int = 3) -> list[tuple]:
+    """Judge requests one by one against a loan table in use; (request_id, loan_id, reason) per request."""
+    held: dict = {}
+    for r in loans:
+        if r["due_date"] is not None:
+            held.setdefault(r["user_id"], []).append((r["loan_date"], r["due_date"]))
+    number = max((r["loan_id"] for r in loans), default=0)
+    distinct = {r["request_id"]: r for r in requests}.values()
+    out = []
+    for r in sorted(distinct, key=lambda r: (r["requested_at"], r["request_id"])):
+        number += 1
+        user, lent = r["user_id"], r["requested_at"].date()
+        mine = held.setdefault(user, [])
+        if user is not None and sum(a <= lent <= b for a, b in mine) >= limit:
+            reason = "loan_limit"
+        elif r["instance_id"] is not None and r["instance_id"] not in copies:
+            reason = "unknown_instance"
+        elif user is not None and user not in users:
+            reason = "unknown_user"
+        else:
+            reason = None
+            mine.append((lent, lent + dt.timedelta(20)))
+        out.append((r["request_id"], None if reason else number, reason))
+    return out
+
+
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)

@@ -7,10 +7,11 @@ import os
 
 import pytest
 from builders import tables
+from models import borrow
 
 from shelfmark.plans import admission, lending
 from shelfmark.sources.batches import read_batches
-from shelfmark.sources.catalog import SCHEMAS, feed_schema
+from shelfmark.sources.catalog import SCHEMAS, feed_schema, load_tables
 from shelfmark.streaming import loans as streams
 
 DAY = dt.date(2023, 5, 2)
@@ -60,3 +61,29 @@ def test_borrowing_writes_loans_and_rejects(spark, scratch):
     assert sorted(r.loan_id for r in spark.read.parquet(loans).collect()) == [1, 2, 3]
     assert {(r.request_id, r.reason) for r in spark.read.parquet(rejected).collect()} == {
         (3, "loan_limit"), (4, "loan_limit")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_borrowing_against_loans_matches_model(spark, data_dir, folder):
+    t = load_tables(spark, os.path.join(data_dir, folder))
+    rows = lambda df: [r.asDict() for r in df.collect()]
+    ids = lambda df, key: {r[key] for r in df.collect()}
+    expected = borrow(rows(t.borrow_requests), rows(t.book_loans), ids(t.book_instances, "instance_id"),
+                      ids(t.users, "user_id"))
+    got = lending.borrow_against_loans(t, t.book_loans).select("request_id", "loan_id", "reason").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_borrowing_counts_loans_in_the_table(spark, scratch):
+    at = dt.datetime(2023, 5, 2, 12)
+    later = at + dt.timedelta(days=21)
+    t = tables(spark, users=[(1, "Ana")], book_instances=[(1, None, None, "A")],
+               borrow_requests=[(1, 1, 1, at), (2, 1, 1, at), (3, 9, 1, at), (4, 1, 1, later)])
+    loans, rejected = os.path.join(scratch, "loans"), os.path.join(scratch, "rejected")
+    admission.admit_feed(t, spark.createDataFrame([_loan(7), _loan(8)], SCHEMAS["book_loans"]), loans,
+                         os.path.join(scratch, "quarantine"))
+    decisions = lending.borrow_into(t, loans, rejected)
+    assert {(r.request_id, r.loan_id, r.reason) for r in decisions.collect()} == {
+        (1, 9, None), (2, None, "loan_limit"), (3, None, "loan_limit"), (4, 12, None)}
+    assert _admitted(spark, loans) == [7, 8, 9, 12]
+    assert spark.read.parquet(rejected).count() == 2

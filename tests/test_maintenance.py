@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
 import pytest
+from builders import tables
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.plans import maintenance, publishing, quality, reports
-from shelfmark.sources.catalog import feed_schema, load_tables
+from shelfmark.sources.catalog import CATALOGUE_ORDER, SCHEMAS, feed_schema, load_tables
 
 
 def test_load_catalogue_accounts_for_every_row(spark, data_dir, scratch):
@@ -32,6 +35,32 @@ def test_load_catalogue_accounts_for_every_row(spark, data_dir, scratch):
     assert all(c["book_id"] is None or c["book_id"] in accepted_books for c in copies)
 
 
+def test_additions_join_a_catalogue_in_use(spark, scratch):
+    day = dt.date(1970, 1, 1)
+    t = tables(spark, books=[(1, "Atlas", day, None)])
+    catalogue, bad = os.path.join(scratch, "tables"), os.path.join(scratch, "quarantine")
+    for name in CATALOGUE_ORDER:
+        t.get(name).write.parquet(os.path.join(catalogue, name))
+    additions = spark.createDataFrame([
+        (1, "books", 2, "Karta", None, None, None), (2, "books", 1, "Atlas", None, None, None),
+        (3, "books", 3, None, None, None, None), (4, "book_instances", 2, None, 10, "A", None),
+        (5, "book_instances", 3, None, 11, "B", None), (6, "book_instances", 1, None, 10, "C", None),
+        (7, "authorship", 1, None, None, None, "Editor"), (8, "shelves", None, None, None, None, None)],
+        "addition_id long, table_name string, book_id long, title string, instance_id long, instance_code string, "
+        "authorship_type string")
+    others = {"author_id": F.lit(5).cast("long"), "authorship_id": F.lit(5).cast("long"),
+              "publication_date": F.lit(day)}
+    others |= {f.name: F.lit(None).cast(f.dataType) for name in maintenance.GROWING_TABLES
+               for f in SCHEMAS[name].fields if f.name not in [*additions.columns, *others]}
+    decisions = maintenance.append_catalogue(spark, additions.withColumns(others), catalogue, bad)
+    assert {r.addition_id: r.reason for r in decisions.collect()} == {
+        1: None, 2: "duplicate_key", 3: "missing_value", 4: None, 5: "unknown_reference", 6: "duplicate_key",
+        7: "invalid_role", 8: "unknown_table"}
+    stored = lambda name: sorted(r[0] for r in spark.read.parquet(os.path.join(catalogue, name)).collect())
+    assert (stored("books"), stored("book_instances")) == ([1, 2], [10])
+    assert spark.read.parquet(os.path.join(bad, "book_instances")).count() == 2
+
+
 def test_retype_keeps_values(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     out = maintenance.retype_country_salary(spark, root, os.path.join(scratch, "c"))
