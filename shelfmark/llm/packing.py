@@ -1,9 +1,9 @@
 """Pack documents into training sequences of several permitted lengths.
 
-Best fit, decreasing: the longest pieces are placed first, each into the open
-sequence that it fills best. If none has room, a sequence is opened at the
-length that costs least per word it can still expect to hold. At the end every
-sequence shrinks to the smallest permitted length that holds its contents.
+The longest piece that waits opens a sequence. Each permitted length is tried
+by best fit: the longest waiting piece that the room left can hold goes in, until
+none can. The length that costs least per word it really holds is taken, with
+those pieces, so no sequence is longer than its contents need.
 
 Pieces are dealt at random to groups of bounded size, which are packed side by
 side; a group wastes at most a few sequences of its own.
@@ -15,8 +15,7 @@ sequence; equal rows are packed one by one.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,30 +38,44 @@ def sequence_cost(length: int) -> float:
 def best_fit(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each piece its sequence and its place there, and the length of each sequence.
 
-    No piece may be longer than the longest permitted length.
+    Every piece has at least one word, and none is longer than the longest permitted length.
     """
     lengths = sorted(lengths)
-    order = np.argsort(-sizes, kind="stable")
-    sequence, place = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    used: list[int] = []
-    free: list[tuple[int, int]] = []    # (room, sequence) of sequences with room
-    waiting = int(sizes.sum())
-    for piece in order.tolist():
-        size = int(sizes[piece])
-        waiting -= size
-        at = bisect_left(free, (size, -1))
-        if at < len(free):
-            room, target = free.pop(at)
-        else:
-            room = min((length for length in lengths if length >= size),
-                       key=lambda length: sequence_cost(length) / min(length, size + waiting))
-            target = len(used)
-            used.append(0)
-        sequence[piece], place[piece] = target, used[target]
-        used[target] += size
-        if room > size:
-            insort(free, (room - size, target))
-    return sequence, place, np.array(lengths)[np.searchsorted(lengths, used)] if used else np.zeros(0, np.int64)
+    order = np.argsort(sizes, kind="stable")
+    # Pieces of one size lie together in order, and those that wait come first.
+    waiting = np.bincount(sizes, minlength=lengths[-1] + 1).tolist()
+    first = np.searchsorted(sizes[order], np.arange(len(waiting))).tolist()
+    shorter = [size if number else max(size - 1, 0) for size, number in enumerate(waiting)]
+
+    def longest_waiting(room: int) -> int:
+        """The largest size up to room of which a piece waits, or 0."""
+        while shorter[room] != room:
+            shorter[room] = room = shorter[shorter[room]]
+        return room
+
+    def fill(length: int) -> tuple[float, int, list[tuple[int, int]]]:
+        """The cost per word of a sequence filled from the waiting pieces, its length, and how many it takes of which size."""
+        taken, room, size = [], length, longest_waiting(lengths[-1])
+        while size:
+            number = min(waiting[size], room // size)
+            taken.append((size, number))
+            room -= number * size
+            size = longest_waiting(min(room, size - 1))
+        return sequence_cost(length) / (length - room), length, taken
+
+    sequence, place, chosen = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
+    while longest := longest_waiting(lengths[-1]):
+        _, length, taken = min(fill(length) for length in lengths if length >= longest)
+        used = 0
+        for size, number in taken:
+            waiting[size] -= number
+            pieces = order[first[size] + waiting[size]:][:number]
+            sequence[pieces], place[pieces] = len(chosen), used + size * np.arange(number)
+            used += size * number
+            if not waiting[size]:
+                shorter[size] = size - 1
+        chosen.append(length)
+    return sequence, place, np.array(chosen, np.int64)
 
 
 def pack(sizes: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
