@@ -36,6 +36,14 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A private key runs to its END line, whatever its lines look like, unless five hyphens come before.
+# Without that line it takes header lines, then long runs of base64 and lines of nothing else.
+_KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY-----"
+_KEY_GAP = r"(?:[\x20\t>]|\\[nr]|\r?\n)*+"
+_KEY_REST = (rf"(?:(?:[^-]|-(?!----))*+-----END {_KEY_NAME}"
+             rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+             rf"(?:{_KEY_GAP}(?:[A-Za-z0-9+/]{{24,}}+=*+|[A-Za-z0-9+/]++=*+(?![^\r\n\\])))*+)")
+
 # Public formats of further credentials.
 MORE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -43,7 +51,7 @@ MORE_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_NAME}{_KEY_REST}"),
 )
 
 # Alternatives followed side by side while a query is derived; with more, the literal text so far ends.
