@@ -1,12 +1,15 @@
 """Identify the language of a text in two steps: its family, then the language within it.
 
-Texts become shares of hashed byte trigrams. One linear support vector machine
+Texts become shares of hashed byte trigrams of their letters. One linear support vector machine
 per family, against all others, picks the family; within it, one machine for
-every pair of languages votes. One task fits the machines on a bounded sample;
-they are small, and go to all tasks.
+every pair of languages votes. The machines only compare languages, so a text's
+trigrams are also held against those of the language found: a text in none of the
+learned languages fits worse than theirs do, and scores below 0.5. One task fits
+all this on a bounded sample; it is small, and goes to all tasks.
 
 Defined cases: a null text, or one without any letter, is ``und`` with score 0;
-with one learned language everything else is that language; without labelled
+with one learned language everything else is that language, with a score by its
+fit; a language with a single labelled text accepts any fit; without labelled
 rows everything is ``und``; equal texts get equal answers.
 """
 
@@ -36,22 +39,32 @@ FAMILIES = {
 
 UNKNOWN = "und"
 BUCKETS = 4096
+SCALE = 30      # what the shares of a text add up to
 
 # Texts that the machines are fitted on, in all, shared equally by the languages.
 TRAINING_ROWS = 2400
 
+# A text's fit counts as if so many trigrams of a usual text were added, since few trigrams say little.
+USUAL_TRIGRAMS = 10
+
 _ROWS_AT_ONCE = 256
+_NOT_LETTER = bytes(b for b in range(128) if not chr(b).isalpha() and not chr(b).isspace())
+
+
+def letters(text: str) -> bytes:
+    """The text in small ASCII letters, without digits and punctuation, its words one space apart."""
+    return b" ".join(text.encode().lower().translate(None, _NOT_LETTER).split())
 
 
 def trigram_shares(texts: list[bytes]) -> np.ndarray:
-    """One row per text: shares of hashed byte trigrams of the whole text, and a constant."""
+    """One row per text, given as its letters: shares of hashed byte trigrams of all of it, and a constant."""
     shares = np.zeros((len(texts), BUCKETS + 1), np.float32)
     shares[:, BUCKETS] = 1
     for row, text in zip(shares, texts):
-        b = np.frombuffer(text.lower(), np.uint8).astype(np.uint32)
+        b = np.frombuffer(text, np.uint8).astype(np.uint32)
         if len(b) >= 3:
             code = (b[:-2] * 65536 + b[1:-1] * 256 + b[2:]) * np.uint32(2654435761) >> np.uint32(20)
-            row[:BUCKETS] = np.bincount(code, minlength=BUCKETS) * (30 / len(code))
+            row[:BUCKETS] = np.bincount(code, minlength=BUCKETS) * (SCALE / len(code))
     return shares
 
 
@@ -71,8 +84,26 @@ def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int =
     return weights.astype(np.float32)
 
 
+def fit_profile(shares: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Logarithms of a language's trigram shares, the usual fit of a text, and how far below it a text may lie.
+
+    The fit is the mean logarithm over a text's trigrams. Each labelled text is
+    held out in turn and measured by the others. The limit lies halfway between
+    the hundredth of them that fits worst and trigrams picked at random.
+    """
+    logs = lambda total: np.log(0.99 * total / max(total.sum(), 1e-9) + 0.01 / BUCKETS)
+    shares = shares[shares.any(1)]
+    total = shares.sum(0, dtype=np.float64)
+    profile = logs(total)
+    if len(shares) < 2:
+        return profile, 0.0, np.inf
+    fits = np.array([row @ logs(np.maximum(total - row, 0)) for row in shares]) / SCALE
+    usual, worst = np.median(fits), np.quantile(fits, 0.01)
+    return profile, usual, usual - worst + max(0, worst - profile.mean()) / 2
+
+
 class LanguageModel:
-    """Machines for families and for pairs of languages within a family."""
+    """Machines for families and for pairs of languages within a family, and the trigrams of each language."""
 
     def __init__(self, x: np.ndarray, languages: np.ndarray):
         known = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
@@ -84,14 +115,21 @@ class LanguageModel:
         self.family_machines = np.stack([
             fit_machine(x, np.where(of == family, 1, -1)) if len(self.families) > 1 else np.eye(1, x.shape[1], BUCKETS)[0]
             for family in self.families]).astype(np.float32)
+        profiles = [fit_profile(x[languages == name, :BUCKETS]) for name in names]
+        self.names = np.array(names, object)
+        self.profiles = np.stack([profile for profile, _, _ in profiles]).astype(np.float32)
+        self.usual, self.leeway = (np.array(column) for column in list(zip(*profiles))[1:])
         self.pair_machines = {}
         for members in self.families.values():
             for a, b in combinations(members, 2):
                 rows = (languages == a) | (languages == b)
                 self.pair_machines[a, b] = fit_machine(x[rows], np.where(languages[rows] == a, 1, -1))
 
-    def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each row, and a score from 0 to 1: how clear both steps were."""
+    def predict(self, x: np.ndarray, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The language of each row, which has so many trigrams, and a score from 0 to 1.
+
+        The score is the least of how clear both steps were and how well the text fits the language.
+        """
         chance = lambda margin: 1 / (1 + np.exp(-3 * np.clip(margin, -20, 20)))
         by_family = x @ self.family_machines.T
         family, score = by_family.argmax(1), chance(by_family.max(1))
@@ -109,7 +147,10 @@ class LanguageModel:
                 wins = chance(x[rows] @ self.pair_machines[members[a], members[b]])
                 score[rows] = np.where(best == a, np.minimum(score[rows], wins),
                                        np.where(best == b, np.minimum(score[rows], 1 - wins), score[rows]))
-        return language, score
+        found = np.searchsorted(self.names, language)
+        fit = np.einsum("ij,ij->i", x[:, :BUCKETS], self.profiles[found]) / SCALE
+        short = (self.usual[found] - fit) * trigrams / (trigrams + USUAL_TRIGRAMS)
+        return language, np.minimum(score, chance(self.leeway[found] - short))
 
 
 def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
@@ -126,7 +167,7 @@ def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageM
         for batch in batches:
             for at in range(0, len(batch), _ROWS_AT_ONCE):
                 part = batch.slice(at, _ROWS_AT_ONCE)
-                x = trigram_shares(part["text"].cast(pa.binary()).to_pylist())
+                x = trigram_shares([letters(text) for text in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["lang"], pa.array([row.tobytes() for row in x], pa.binary())],
                                                  ["lang", "x"])
 
@@ -156,7 +197,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 score = np.zeros(len(part))
                 rows = np.flatnonzero([model is not None and any(map(str.isalpha, text)) for text in texts])
                 if len(rows):
-                    language[rows], score[rows] = model.predict(trigram_shares([texts[i].encode() for i in rows]))
+                    plain = [letters(texts[i]) for i in rows]
+                    trigrams = np.array([max(0, len(text) - 2) for text in plain])
+                    language[rows], score[rows] = model.predict(trigram_shares(plain), trigrams)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(language, pa.string()), pa.array(score)],
                     [*part.schema.names, "lang_pred", "score"])
