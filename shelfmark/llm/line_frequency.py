@@ -1,9 +1,11 @@
 """Remove lines that many documents of a host repeat, and reject documents that little is left of.
 
 Lines are normalised (case, digits, punctuation and spacing do not count) and
-hashed. A line that more distinct documents of one host hold than the limit
-allows is boilerplate: menus, notices, footers. Copies of a whole text count as
-one document, so a text that was merely copied keeps its lines.
+hashed. A line that more distinct documents of one host hold than the limits
+allow is boilerplate: menus, notices, footers. The more documents hold a line,
+the smaller the share of the host that they must be; for a long line, which
+hardly recurs by chance, many documents are enough at any share. Copies of a
+whole text count as one document, so a text that was merely copied keeps its lines.
 
 Defined cases: a null or empty text has no words and fails the length rule;
 documents without a host form one host; lines without a letter or digit are
@@ -27,6 +29,14 @@ from shelfmark.llm.words import window_hashes, words_of
 MOST_DOCUMENTS = 50
 MOST_SHARE = 0.01
 
+# So it is if these fewer documents hold it with the same digits; rows of data often differ in nothing else.
+FEW_DOCUMENTS = 4
+FEW_SHARE = 0.05
+
+# A line of so many words is boilerplate on a host of any size if more documents than this hold it.
+LONG_LINE = 8
+MOST_WITH_LONG_LINE = 200
+
 # A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 
@@ -36,6 +46,7 @@ REPEAT_WINDOW = 8
 
 _PLAIN = bytes(48 if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
 _NOT_WORDING = bytes(b for b in range(128) if not chr(b).isalnum())
+_NOT_DIGIT = bytes(b for b in range(256) if not 48 <= b < 58)
 _SPACE = b" \t\n\v\f\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _NOT_SYMBOL = bytes(b for b in range(256) if b not in b"#*$%&|<>")
@@ -76,7 +87,7 @@ def measure(docs: DataFrame) -> DataFrame:
             n_words, n_repeat = repeated_words(batch["text"])
             found = []
             for text in pc.fill_null(batch["text"], "").cast(pa.binary()).to_pylist():
-                seen, lines, n_dup = set(), {}, 0
+                seen, lines, digits, n_dup = set(), {}, {}, 0
                 for line in text.split(b"\n"):
                     if not (words := len(line.split())):
                         continue
@@ -84,30 +95,43 @@ def measure(docs: DataFrame) -> DataFrame:
                     seen.add(line)
                     if key := _line_key(line):
                         lines[key] = lines.get(key, 0) + words
+                        digits.setdefault(key, xxhash.xxh32_intdigest(line.translate(None, _NOT_DIGIT)) - (1 << 31))
                 found.append((len(text.translate(None, _SPACE + _CONTINUATION)), len(text.translate(None, _NOT_SYMBOL)),
-                              n_dup, xxhash.xxh3_64_intdigest(text) - (1 << 63), list(lines), list(lines.values())))
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int32())]
+                              n_dup, xxhash.xxh3_64_intdigest(text) - (1 << 63), list(lines), list(lines.values()),
+                              list(digits.values())))
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["host"], pa.array(n_words.astype(np.int64)), pa.array(n_repeat.astype(np.int64)),
                  *(pa.array(column, kind) for column, kind in zip(zip(*found), kinds))],
                 ["doc_id", "host", "n_words", "n_repeat_words", "word_chars", "n_symbols", "n_dup_lines", "text_key",
-                 "lines", "line_words"])
+                 "lines", "line_words", "line_digits"])
 
     types = dict(docs.dtypes)
     return docs.select("doc_id", "host", "text").mapInArrow(
         rows, f"doc_id {types['doc_id']}, host {types['host']}, n_words long, n_repeat_words long, word_chars long, "
-              "n_symbols long, n_dup_lines long, text_key long, lines array<long>, line_words array<int>")
+              "n_symbols long, n_dup_lines long, text_key long, lines array<long>, line_words array<int>, "
+              "line_digits array<int>")
 
 
 def frequent_lines(measured: DataFrame, most_documents: int = MOST_DOCUMENTS,
                    most_share: float = MOST_SHARE) -> DataFrame:
-    """(host, line): lines above the limits. Hosts are counted inside the tasks first."""
-    once = measured.select("host", "text_key", "lines").dropDuplicates(["host", "text_key"])
-    holders = (once.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
-               .agg(F.count("*").alias("holders")).where(F.col("holders") > most_documents))
+    """(host, line): lines above the limits. Hosts are counted inside the tasks first.
+
+    A line is as long as in the document where it has the fewest words, as others may repeat it.
+    """
+    once = measured.select("host", "text_key", "lines", "line_words", "line_digits").dropDuplicates(["host", "text_key"])
+    holders = (once.select("host", F.explode(F.arrays_zip("lines", "line_words", "line_digits")).alias("own"))
+               .groupBy("host", F.col("own.lines").alias("line"), F.col("own.line_digits").alias("digits"))
+               .agg(F.count("*").alias("alike"), F.min("own.line_words").alias("words"))
+               .groupBy("host", "line")
+               .agg(F.sum("alike").alias("holders"), F.max("alike").alias("alike"), F.min("words").alias("words"))
+               .where((F.col("alike") > FEW_DOCUMENTS) | (F.col("holders") > min(most_documents, MOST_WITH_LONG_LINE))))
     hosts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("documents"))
+    above = lambda count, number, share: (F.col(count) > number) & (F.col(count) > share * F.col("documents"))
     return (holders.withColumnRenamed("host", "host_").join(hosts, F.col("host_").eqNullSafe(F.col("host")))
-            .where(F.col("holders") > most_share * F.col("documents")).select("host", "line"))
+            .where(above("holders", most_documents, most_share) | above("alike", FEW_DOCUMENTS, FEW_SHARE)
+                   | (F.col("words") >= LONG_LINE) & (F.col("holders") > MOST_WITH_LONG_LINE))
+            .select("host", "line"))
 
 
 def removed_lines(measured: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -129,7 +153,7 @@ def judge(docs: DataFrame) -> DataFrame:
     base_failed = ((F.col("n_words") < LEAST_WORDS)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     left = F.col("n_words") - F.col("removed_words")
-    return (measured.drop("lines", "line_words")
+    return (measured.drop("lines", "line_words", "line_digits")
             .join(removed, F.col("doc_id").eqNullSafe(F.col("doc_id_")) & (F.col("text_key") == F.col("text_key_")), "left")
             .withColumn("removed_words", F.coalesce("words", F.lit(0)))
             .withColumn("base_failed", base_failed)
