@@ -40,6 +40,20 @@ def materialised(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, rows: int, *keys: str, total: int | None = None) -> DataFrame:
+    """At most rows rows of df: those whose keys have the smallest hashes.
+
+    A threshold on the hash, set from the number of rows, leaves about twice as
+    many to be put in order, so no task reads more than that however long df is.
+    total saves counting df. keys should tell rows apart.
+    """
+    total = df.count() if total is None else total
+    turn = F.xxhash64(*keys)
+    if total > 2 * rows:
+        df = df.where(turn < int((2 * rows / total - 0.5) * 2 ** 64))
+    return df.orderBy(turn, *keys).limit(rows)
+
+
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """df, marked for broadcasting only if a count shows that it has few rows.
 
