@@ -10,20 +10,22 @@ from shelfmark.llm.common import materialised
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of links (a, b); component is the smallest node reachable.
 
-    Nodes take the smallest label among themselves and their neighbours, then
-    the label of that label, until nothing changes: a number of rounds that
-    grows with the logarithm of the longest path.
+    Every node has a parent, at first itself. In a round it sees the parents of
+    its neighbours' parents, and both it and its own parent turn to the smallest
+    of them. So whole trees join at once, and the number of rounds grows with the
+    logarithm of the longest path; each writes one row per node.
     """
     both = materialised(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = materialised(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                          .select("node", F.least("node", "near").alias("component")))
+    labels = materialised(both.select(F.col("a").alias("node")).distinct()
+                          .select("node", F.col("node").alias("parent"), F.col("node").alias("root")))
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        nearer = labels.join(near, "node").select(
-            "node", F.col("component").alias("before"), F.least("component", "near").alias("via"))
-        beyond = labels.select(F.col("node").alias("via"), "component")
-        after = materialised(nearer.join(beyond, "via").select("node", "before", "component"))
-        labels = after.select("node", "component")
-        if after.where("before <> component").isEmpty():
-            return labels
+        near = materialised(both.join(labels.select(F.col("node").alias("b"), "root"), "b")
+                            .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near")).join(labels, "node"))
+        seen = near.groupBy(F.col("parent").alias("node")).agg(F.min("near").alias("seen"))
+        parents = materialised(near.join(seen, "node", "left").select(
+            "node", F.least("parent", "near", "root", "seen").alias("parent"), F.struct("parent", "root").alias("before")))
+        roots = parents.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
+        after = materialised(parents.join(roots, "parent").select("node", "parent", "root", "before"))
+        labels = after.select("node", "parent", "root")
+        if after.where("before <> struct(parent, root)").isEmpty():
+            return labels.select("node", F.col("root").alias("component"))
