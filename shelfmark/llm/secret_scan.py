@@ -14,7 +14,7 @@ judged by their own text.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -54,6 +54,9 @@ MORE_RULES = (
     Rule("private_key", f"-----BEGIN {_KEY_NAME}{_KEY_REST}"),
 )
 
+# Elements of an array that are added up from the start of a block, so that long arrays take no quadratic time.
+BLOCK = 256
+
 # Alternatives followed side by side while a query is derived; with more, the literal text so far ends.
 MOST_ALTERNATIVES = 64
 
@@ -116,25 +119,41 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .where(F.size("kinds") > 0))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value worked out once however often use reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, zero: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array what add makes of zero and all elements before it."""
+    fold = lambda part, start: F.aggregate(part, start, add)
+    blocks = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+    starts = F.aggregate(blocks, F.array(zero), lambda found, k: F.concat(
+        found, F.array(fold(F.slice(values, k * BLOCK + 1, BLOCK), F.element_at(found, -1)))))
+    return _let(starts, lambda start: F.transform(values, lambda _, i: fold(
+        F.slice(values, i - i % BLOCK + 1, i % BLOCK), F.get(start, F.floor(i / BLOCK).cast("int")))))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Matches of a rule as array<struct<start, place, kind, end>>, in code points.
+    """Matches of a rule as array<struct<start, place, kind, end, size>>, in code points.
 
     Splitting at the matches gives the text between them, so a match starts
-    after the first pieces and the matches before it.
+    after the pieces up to it and the matches before it.
     """
-    matches = F.regexp_extract_all(text, F.lit(rule.regex), F.lit(0))
-    groups = F.regexp_extract_all(text, F.lit(rule.regex), F.lit(rule.group))
-    between = F.split(text, rule.regex, -1)
-    total = lambda texts: F.aggregate(texts, F.lit(0), lambda sum_, x: sum_ + F.length(x))
-
-    def span(match: Column, i: Column) -> Column:
-        start = total(F.slice(between, F.lit(1), i + 1)) + total(F.slice(matches, F.lit(1), i))
-        return F.struct(start.alias("start"), F.lit(order).alias("place"), F.lit(rule.kind).alias("kind"),
-                        (start + F.length(match)).alias("end"),
-                        F.length(F.get(groups, i)).alias("size"))
-
-    found = F.when(F.size(matches) > 0, F.transform(matches, span))
-    return F.filter(found, lambda s: s["size"] >= rule.least)
+    found = F.regexp_extract_all(text, F.lit(rule.regex), F.lit(0))
+    groups = F.regexp_extract_all(text, F.lit(rule.regex), F.lit(rule.group)) if rule.group else found
+    sizes = F.transform(F.arrays_zip(F.split(text, rule.regex, -1).alias("gap"), found.alias("match"), groups.alias("group")),
+                        lambda m: F.struct(F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("match"),
+                                           F.length(m["group"]).alias("group")))
+    # The piece behind the last match has none.
+    matches = lambda all_: F.slice(all_, 1, F.size(all_) - 1)
+    lengths = lambda all_: F.transform(all_, lambda m: m["gap"] + m["match"])
+    span = lambda m, before: F.struct(
+        (before + m["gap"]).alias("start"), F.lit(order).alias("place"), F.lit(rule.kind).alias("kind"),
+        (before + m["gap"] + m["match"]).alias("end"), m["group"].alias("size"))
+    spans = _let(sizes, lambda all_: F.when(F.size(all_) > 1, _let(matches(all_), lambda some: F.zip_with(
+        some, _let(lengths(some), lambda own: _running(own, F.lit(0), lambda a, b: a + b)), span))))
+    return F.filter(spans, lambda s: s["size"] >= rule.least)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -162,19 +181,21 @@ def redact_secrets(docs: DataFrame, marker: str = "[secret]") -> DataFrame:
     """
     columns = docs.columns
     packed = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("document")))
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        first_or_apart = apart & ((span["start"] > state["at"]) | (state["at"] == 0))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(first_or_apart, F.concat(state["done"], gap, F.lit(marker))).otherwise(state["done"]).alias("done"))
-
-    redacted = F.aggregate("spans", start, cut, lambda state: F.concat(state["done"], F.substr(text, state["at"] + 1)))
-    packed = packed.select("document", F.when(F.size("spans") > 0, redacted).otherwise(text).alias("redacted"))
+
+    def redacted(spans: Column, wide: Column) -> Column:
+        """Text before each span, unless an earlier one reaches it, and markers; then what follows the last."""
+        part = lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+        cut = lambda span, reached: (F.when(span["start"] > reached, F.concat(part(reached, span["start"]), F.lit(marker)))
+                                     .when(reached == 0, F.lit(marker)).otherwise(""))
+        ends = F.transform(spans, lambda s: s["end"])
+        reached = _let(ends, lambda own: _running(own, F.lit(0), lambda a, b: F.greatest(a, b)))
+        rest = _let(F.array_max(ends), lambda end: part(end, F.floor(F.octet_length(wide) / 4).cast("int")))
+        return F.concat(F.array_join(F.zip_with(spans, reached, cut), ""), rest)
+
+    # Four bytes a character, so that a part is found without reading what comes before it.
+    found = F.when(F.size("spans") > 0, _let(F.col("spans"), lambda spans: _let(
+        F.encode("text", "UTF-32"), lambda wide: redacted(spans, wide)))).otherwise(F.col("text"))
+    packed = packed.select("document", found.alias("redacted"))
     changed = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
     return packed.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
 
