@@ -21,11 +21,12 @@ _FIELDS = ["bucket", "slice", "ids", "open", "settled", "tokens", "settled_token
 
 def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], bytes_per_token: int,
                     keep_tokens: bool = True) -> DataFrame:
-    """For docs (doc_id, text): doc_id, shared (number of tokens), tokens and holders (arrays as bytes).
+    """For docs (doc_id, text): doc_id, shared (number of tokens) and tokens (low 32 bits, as bytes).
 
-    tokens are those that more than one document holds, holders says how many
-    do. Documents that share none are left out. This is for filters: buckets compare the low 32 bits of tokens, so that about
-    one in a thousand is taken for shared although it is not, and none is missed.
+    tokens are those that more than one document holds. Documents that share
+    none are left out. This is for filters: buckets compare the low 32 bits of
+    tokens, so that about one in a thousand is taken for shared although it is
+    not, and none is missed.
 
     Tasks deal the tokens of a slice of documents to buckets by hash, as
     arrays, and what the buckets find goes back to the slice. A token that repeats
@@ -74,32 +75,29 @@ def repeated_tokens(docs: DataFrame, tokens_of: Callable[[pa.Array], Tokens], by
         number = (settled + np.bincount(owner, minlength=len(ids))).astype(np.int32)
         if keep_tokens:
             owner = np.concatenate([owner, np.repeat(np.arange(len(ids), dtype=np.int32), settled)])
-            order = np.argsort(owner, kind="stable")
-            counts = np.concatenate([counts[:len(tokens)][shared], counts[len(tokens):len(tokens) + len(settled_tokens)]])[order]
-            tokens = np.concatenate([tokens[shared], settled_tokens])[order]
+            tokens = np.concatenate([tokens[shared], settled_tokens])[np.argsort(owner, kind="stable")]
         ends = np.cumsum([len(x) // 8 for x in bucket["ids"].to_pylist()])
         token_ends = np.concatenate([[0], np.cumsum(number)])[ends] if keep_tokens else np.zeros(len(ends), np.int64)
         part = lambda column, stops: [x.tobytes() for x in np.split(column[:stops[-1]], stops[:-1])]
         return pa.table({"slice": bucket["slice"], "ids": part(ids, ends), "shared": part(number, ends),
-                         "tokens": part(tokens, token_ends), "holders": part(counts, token_ends)})
+                         "tokens": part(tokens, token_ends)})
 
     def gather(found: pa.Table) -> pa.Table:
-        ids, number, tokens, holders = (
-            np.frombuffer(b"".join(found[name].to_pylist()), kind)
-            for name, kind in (("ids", np.int64), ("shared", np.int32), ("tokens", np.uint32), ("holders", np.int32)))
+        ids, number, tokens = (np.frombuffer(b"".join(found[name].to_pylist()), kind)
+                               for name, kind in (("ids", np.int64), ("shared", np.int32), ("tokens", np.uint32)))
         some = number > 0
         own, place = np.unique(ids[some], return_inverse=True)
         total = np.bincount(place, number[some], len(own)).astype(np.int64)
         order = np.argsort(np.repeat(place, number[some]), kind="stable") if keep_tokens else np.zeros(0, np.int64)
         stops = np.cumsum(total)[:-1] if keep_tokens else np.zeros(max(0, len(own) - 1), np.int64)
-        part = lambda column: pa.array([x.tobytes() for x in np.split(column[order], stops)][:len(own)], pa.binary())
-        return pa.table({"doc_id": own, "shared": total, "tokens": part(tokens), "holders": part(holders)})
+        tokens = pa.array([x.tobytes() for x in np.split(tokens[order], stops)][:len(own)], pa.binary())
+        return pa.table({"doc_id": own, "shared": total, "tokens": tokens})
 
     dealt = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         deal, ", ".join([f"{name} long" for name in _FIELDS[:2]] + [f"{name} binary" for name in _FIELDS[2:]]))
     return (dealt.groupBy("bucket")
-            .applyInArrow(compare, "slice long, ids binary, shared binary, tokens binary, holders binary")
-            .groupBy("slice").applyInArrow(gather, "doc_id long, shared long, tokens binary, holders binary"))
+            .applyInArrow(compare, "slice long, ids binary, shared binary, tokens binary")
+            .groupBy("slice").applyInArrow(gather, "doc_id long, shared long, tokens binary"))
 
 
 def _group_sums(tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:

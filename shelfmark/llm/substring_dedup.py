@@ -6,12 +6,14 @@ have equal anchors. Anchors that only one document holds are put aside. The
 stretches of text around the others are dealt to shards by anchor, equal ones
 once with their earliest document. Each shard is indexed, and its stretches are
 searched backwards in the index, word by word, until a window turns out to be
-unique or repeated. Stretches of very common anchors are dealt window by window,
-so no shard has to hold all documents that share a passage.
+unique or repeated. An anchor that stands in more different stretches than a
+shard holds, as at the edge of a passage that very many documents share, is cut
+into windows first, which are dealt to all shards and indexed there.
 
 Defined cases: null and empty texts have no words and lose none; texts shorter
 than a window lose none; rows with the same id do not count as earlier to each
-other; white space becomes single spaces.
+other, and each loses words by its own text; rows without an id lose none; white
+space becomes single spaces.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfmark.llm.common import materialised, read
+from shelfmark.llm.common import materialised, read, small_side
 from shelfmark.llm.fm_index import FmIndex
 from shelfmark.llm.repeats import repeated_tokens
 from shelfmark.llm.words import Words, window_hashes, slices, words_of
@@ -35,8 +37,9 @@ ANCHOR_WORDS = 4
 # A new anchor comes after so many bytes of text, about.
 ANCHOR_BYTES = 35
 
-# Anchors in more documents than this are dealt window by window.
-COMMON = 500
+# Windows of one stretch at most, and words of one on average.
+STRETCH_WINDOWS = 16
+STRETCH_WORDS = 20
 
 # Words that one shard indexes, about.
 SHARD_WORDS = 500_000
@@ -79,48 +82,43 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in (part for whole in batches for part in slices(whole)):
         shared = [np.frombuffer(t, np.uint32) for t in batch["tokens"].to_pylist()]
-        holders = [np.frombuffer(t, np.int32) for t in batch["holders"].to_pylist()]
-        ids = batch["doc_id"].to_numpy()
+        ids, copies = batch["doc_id"].to_numpy(), batch["copy"].to_numpy()
         for words in words_of(batch["text"]):
             start, owner, anchor = anchors(words)
             cuts = np.searchsorted(owner, np.arange(len(words.first)))
             rows, kept, again = [], {}, set()
             for text in range(len(words.first) - 1):
                 row, here = words.first_row + text, slice(cuts[text], cuts[text + 1])
-                order = np.argsort(shared[row])
-                known = shared[row][order]
+                known = np.sort(shared[row])
                 low = anchor[here].astype(np.uint32)
-                at = np.minimum(np.searchsorted(known, low), len(known) - 1)
-                held = known[at] == low
-                common = holders[row][order][at] > COMMON
+                held = known[np.minimum(np.searchsorted(known, low), len(known) - 1)] == low
                 first, own = start[here][held], anchor[here][held]
                 if not len(first):
                     continue
-                alone = common[held]
                 new = np.ones(len(first), bool)
-                new[1:] = (own[1:] != own[:-1]) | (first[1:] != first[:-1] + 1) | alone[1:]
+                new[1:] = (own[1:] != own[:-1]) | (first[1:] != first[:-1] + 1)
+                run = np.flatnonzero(new)
+                new |= (np.arange(len(first)) - run[np.cumsum(new) - 1]) % STRETCH_WINDOWS == 0
                 begins = np.flatnonzero(new)
                 ends = np.append(begins[1:], len(first)) - 1
                 text_start = words.first[text]
-                for a, b, key, single in zip(first[begins].tolist(), (first[ends] + WINDOW - 1).tolist(),
-                                             own[begins].tolist(), alone[begins].tolist()):
+                for a, b, key in zip(first[begins].tolist(), (first[ends] + WINDOW - 1).tolist(), own[begins].tolist()):
                     piece = b" ".join(words.data[words.starts[a]:words.ends[b]].tobytes().split())
                     digest = xxhash.xxh3_64_intdigest(piece)
-                    key = digest if single else key
                     other = kept.get((key, digest))
                     if other is not None:
                         again.add((key, digest))
                     if other is None or ids[row] < rows[other][0]:
                         kept[key, digest] = len(rows)
-                    rows.append((ids[row], a - text_start, key - (1 << 63), digest - (1 << 63), piece))
+                    rows.append((ids[row], copies[row], a - text_start, key - (1 << 63), digest - (1 << 63), piece))
             if rows:
                 stays = np.zeros(len(rows), bool)
                 stays[list(kept.values())] = True
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])]
-                columns[4] = pc.if_else(pa.array(stays), columns[4], pa.scalar(None, pa.binary()))
-                several = pa.array([(row[2] + (1 << 63), row[3] + (1 << 63)) in again for row in rows])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])]
+                columns[5] = pc.if_else(pa.array(stays), columns[5], pa.scalar(None, pa.binary()))
+                several = pa.array([(row[3] + (1 << 63), row[4] + (1 << 63)) in again for row in rows])
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, several], ["doc_id", "start", "anchor", "digest", "words", "again"])
+                    [*columns, several], ["doc_id", "copy", "start", "anchor", "digest", "words", "again"])
 
 
 def _search(shard: pa.Table) -> pa.Table:
@@ -163,22 +161,54 @@ def _search(shard: pa.Table) -> pa.Table:
         "earliest": pa.ListArray.from_arrays(pa.array(cuts), pa.array(found))}).filter(pa.array(~alone | (least < earliest)))
 
 
+def _searched(stretches: DataFrame) -> DataFrame:
+    """stretches (doc_id, anchor, digest, words, again) dealt to shards and searched there."""
+    shards = stretches.count() * STRETCH_WORDS // SHARD_WORDS + 1
+    return (stretches.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+            .applyInArrow(_search, "anchor long, digest long, least long, earliest array<long>"))
+
+
+def _searched_by_window(stretches: DataFrame) -> DataFrame:
+    """As _searched, but every window of the stretches is dealt by all its words."""
+    words = F.split(F.col("words").cast("string"), " ")
+    windows = F.transform(F.sequence(F.lit(1), F.size("list") - WINDOW + 1),
+                          lambda i: F.array_join(F.slice("list", i, WINDOW), " "))
+    once = stretches.groupBy("anchor", "digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("words").alias("words"), (F.max("again") | (F.count("*") > 1)).alias("again"))
+    windows = materialised(
+        once.select("doc_id", "anchor", "digest", "again", words.alias("list"))
+        .select("doc_id", "anchor", "digest", "again", F.posexplode(windows).alias("place", "words"))
+        .withColumn("key", F.xxhash64("words")))
+    found = _searched(windows.select("doc_id", F.col("key").alias("anchor"), F.xxhash64("words", F.lit(1)).alias("digest"),
+                                     F.col("words").cast("binary").alias("words"), "again"))
+    found = found.select(F.col("anchor").alias("key"), F.get("earliest", F.lit(0)).alias("found"))
+    # A window that only one document holds, once, is not among those found.
+    return (windows.join(found, "key", "left").groupBy("anchor", "digest")
+            .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("found", "doc_id").alias("first")))).alias("windows"))
+            .select("anchor", "digest", F.array_min("windows.first").alias("least"), F.col("windows.first").alias("earliest")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """docs (doc_id, text): (doc_id, passages), the first words of windows that an earlier document holds."""
-    docs = docs.select("doc_id", "text")
+    """docs (doc_id, copy, text): (doc_id, copy, passages), the first words of windows that an earlier document holds.
+
+    copy tells texts apart that share an id.
+    """
     shared = repeated_tokens(docs, anchor_sets, ANCHOR_BYTES).drop("shared")
     stretches = materialised(docs.join(shared, "doc_id").mapInArrow(
-        _cut, "doc_id long, start long, anchor long, digest long, words binary, again boolean"))
-    distinct = stretches.where("words IS NOT NULL").drop("start")
-    shards = distinct.count() * 20 // SHARD_WORDS + 1
-    verdicts = materialised(
-        distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
-        .applyInArrow(_search, "anchor long, digest long, least long, earliest array<long>"))
-    return (stretches.select("doc_id", "start", "anchor", "digest").join(verdicts, ["anchor", "digest"])
+        _cut, "doc_id long, copy long, start long, anchor long, digest long, words binary, again boolean"))
+    distinct = stretches.where("words IS NOT NULL").drop("copy", "start")
+    crowded = materialised(distinct.groupBy("anchor").agg(F.count_distinct("digest").alias("stretches"))
+                           .where(F.col("stretches") > SHARD_WORDS // STRETCH_WORDS).select("anchor"))
+    if crowded.isEmpty():
+        verdicts = _searched(distinct)
+    else:
+        verdicts = (_searched(distinct.join(small_side(crowded), "anchor", "left_anti"))
+                    .unionByName(_searched_by_window(distinct.join(small_side(crowded), "anchor", "left_semi"))))
+    return (stretches.select("doc_id", "copy", "start", "anchor", "digest").join(materialised(verdicts), ["anchor", "digest"])
             .where("least < doc_id")
-            .select("doc_id", F.transform(F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), i)),
-                                                   lambda i: i.isNotNull()), lambda i: F.col("start") + i).alias("starts"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("passages")))
+            .select("doc_id", "copy", F.transform(F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), i)),
+                                                           lambda i: i.isNotNull()), lambda i: F.col("start") + i).alias("starts"))
+            .groupBy("doc_id", "copy").agg(F.flatten(F.collect_list("starts")).alias("passages")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -202,8 +232,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), pa.binary()])]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "rest"])
 
-    docs = docs.select("doc_id", "text")
-    return docs.join(repeated_passages(docs), "doc_id", "left").mapInArrow(
+    docs = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
+    return docs.join(repeated_passages(docs), ["doc_id", "copy"], "left").mapInArrow(
         rest, "doc_id long, n_words long, n_removed long, rest binary").withColumn("rest", F.col("rest").cast("string"))
 
 
