@@ -163,9 +163,16 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, similarity: int = SI
 
 
 def first_of_each_group(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
-    """docs without the near copies: of each group of linked documents, the one with the smallest doc_id stays."""
-    first = similar_documents(docs, size, similarity).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """docs without the near copies: of each group of linked documents, the one with the smallest doc_id stays.
+
+    Rows without a doc_id cannot be named in a group and all stay. Of rows equal
+    in doc_id and text one stays; different texts under one doc_id stay or go together.
+    """
+    first = materialised(similar_documents(docs, size, similarity).where("doc_id = component_id")
+                         .groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")))
+    kept = lambda repeated: docs.join(first.where(F.col("repeated") == repeated), "doc_id", "left_semi")
+    again = kept(True).dropDuplicates(["doc_id", "text"])
+    return kept(False).unionByName(again).unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
