@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shelfmark.llm.common import materialised, read
+from shelfmark.llm.common import materialised, read, small_side
 
 # ISO 639-1 codes by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -156,11 +156,16 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Fit on labelled (doc_id, lang, text): of each language as many texts, picked by a hash of their ids."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    names = labelled.select("lang").distinct().limit(rows).count()
+    counts = materialised(labelled.groupBy("lang").agg(F.count("*").alias("texts")))
+    names = counts.limit(rows).count()
     if not names:
         return None
+    most = max(1, rows // names)
+    # A threshold on the hash leaves about twice as many to be put in order, so no task gets a whole language.
+    low_hash = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= F.lit(2.0 * most + 20) / F.col("texts")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= max(1, rows // names))
+    ids = (labelled.select("doc_id", "lang").join(small_side(counts), "lang").where(low_hash)
+           .withColumn("turn", turn).where(F.col("turn") <= most))
     ids = materialised(ids.select("doc_id").distinct())
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

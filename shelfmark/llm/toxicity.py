@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfmark.llm.common import materialised, read
+from shelfmark.llm.common import hash_sample, materialised, read
 from shelfmark.llm.words import split_words
 
 INSULTS = """idiot idiots idiotic moron morons moronic stupid dumb fool loser losers scum trash garbage clown worthless
@@ -34,8 +34,9 @@ estúpido idiota imbécil pendejo puta gilipollas""".split()
 
 ADDRESS = "you your yours yourself u ur du dein deine dich dir ihr euch tu toi ton ta tes vous votre tú ti tus usted".split()
 
-# Digits and signs that stand for letters in disguised words.
-DISGUISE = str.maketrans("0134578@$!", "oieastbasi")
+# Digits and signs that stand for letters in disguised words; an asterisk stands for any one letter.
+DISGUISE = str.maketrans("0134578@$!", "oieastbasi", ".-_")
+_ENDINGS = ".,;:!?\"'()"
 
 NEAR = 5
 
@@ -63,11 +64,22 @@ def hashes_of(words: list[str]) -> np.ndarray:
     return np.concatenate([h for _, _, h in word_hashes(pa.array(words, pa.string()))] or [np.zeros(0, np.uint64)])
 
 
+_INSULTS_BY_LENGTH = {size: [w for w in INSULTS if len(w) == size] for size in {len(w) for w in INSULTS}}
+
+
 def _disguised(text: str) -> str:
     """Words of text that hold digits or signs, with those read as letters."""
-    odd = [w for w in text.split() if not w.isalpha() and any(c in w[:-1] for c in "0134578@$!*.-_")]
-    return " ".join(w.lower().translate(DISGUISE).replace("*", "").replace(".", "").replace("-", "").replace("_", "")
-                    for w in odd if len(w) < 30)
+    found = []
+    for word in text.split():
+        word = word.strip(_ENDINGS)
+        if word.isalpha() or not any(c in word for c in "0134578@$!*.-_"):
+            continue
+        word = word.lower().translate(DISGUISE)
+        if "*" in word and any(c != "*" for c in word):
+            word = next((insult for insult in _INSULTS_BY_LENGTH.get(len(word), ())
+                         if all(a in ("*", b) for a, b in zip(word, insult))), "")
+        found.append(word)
+    return " ".join(found)
 
 
 def measure(texts: pa.Array, learned: np.ndarray) -> np.ndarray:
@@ -154,8 +166,7 @@ def score_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     labelled is cut to TRAINING_ROWS before it meets the texts; a fifth of it calibrates.
     """
-    turn = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = materialised(labelled.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(*turn).limit(TRAINING_ROWS))
+    chosen = materialised(hash_sample(labelled.where("toxic IS NOT NULL").select("doc_id", "toxic"), TRAINING_ROWS, "doc_id"))
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0

@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from shelfmark.llm.common import materialised, read, small_side
+from shelfmark.llm.common import hash_sample, materialised, read, small_side
 
 # (verdict, host followed by the beginning of the path)
 RULES = (
@@ -33,7 +33,7 @@ RULES = (
     ("block", "net/fr/"),
 )
 
-# At most this many labelled URLs train the trees, picked by a hash of the URL.
+# At most this many labelled URLs train the trees, picked by a hash of the page's id.
 TRAINING_ROWS = 20_000
 
 # Probability from which the trees' judgement blocks a URL.
@@ -99,14 +99,14 @@ def suffix_statistics(features: DataFrame) -> DataFrame:
 
 
 def judge_by_trees(features: DataFrame, label: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """features (url, suffix and FEATURES) with predicted: the probability that the URL is to be blocked.
+    """features (page_id, suffix and FEATURES) with predicted: the probability that the URL is to be blocked.
 
     label is 1.0 (block), 0.0 (allow) or null (not labelled).
     """
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     labelled = (features.withColumn("label", label).where("label IS NOT NULL")
-                .select("label", "suffix", F.xxhash64("url").alias("turn"), *FEATURES))
-    sample = materialised(labelled.orderBy("turn", *FEATURES).limit(training_rows))
+                .select("label", "suffix", "page_id", F.xxhash64("page_id").alias("turn"), *FEATURES))
+    sample = materialised(hash_sample(labelled, training_rows, "page_id"))
     kinds = [row.label for row in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return features.withColumn("predicted", F.lit(kinds[0] if kinds else 0.0))

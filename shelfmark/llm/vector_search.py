@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shelfmark.llm.common import materialised, read
+from shelfmark.llm.common import hash_sample, materialised, read
 
 NEIGHBOURS = 20
 
@@ -123,7 +123,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def learn_partitions(vectors: DataFrame) -> Partitions | None:
     """Fit on the sample of usable vectors; None if there is none."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
+    sample = hash_sample(vectors, SAMPLE_ROWS, "vec_id").toArrow()
     if not len(sample):
         return None
     parts = 1 << max(0, min(PARTS, len(sample) // 40).bit_length() - 1)
