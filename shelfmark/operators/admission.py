@@ -26,6 +26,8 @@ candidate with an unshared loan id is certainly over the limit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from shelfmark.operators.ordering import ROW_ID, kth_key_per_group
+from shelfmark.sources.steps import written
 
 LIFETIME = "lifetime"
 CONCURRENT = "concurrent"
@@ -123,11 +126,10 @@ def fold_partitions(df: DataFrame, group_cols: list[str], order_cols: list[str],
             .mapInPandas(fold, schema))
 
 
-def _loan_id_state(rows: DataFrame) -> DataFrame:
+def _loan_id_state(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """Per shared loan id: earliest accepted row, and the two earliest undecided groups."""
     shared = rows.filter(F.col("shared"))
-    accepted = (shared.filter(F.col("status") == ACCEPTED)
-                .groupBy("loan_id").agg(F.min("arrival").alias("_taken_at")))
+    accepted = taken.groupBy("loan_id").agg(F.min("_taken_at").alias("_taken_at"))
     waiting = (shared.filter((F.col("status") == UNDECIDED) & F.col("candidate"))
                .groupBy("loan_id", GROUP_NULL, GROUP_ID)
                .agg(F.min("arrival").alias("_first")))
@@ -147,39 +149,38 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
     ``rows`` has: row_id, arrival (orderable struct), _g_null/_g_id (the fold
     group: a member, or a single member-less row), loan_id, loan_date,
     due_date, candidate (passes the order-independent rules) and shared (its
-    loan id is carried by another candidate too). Each round's statuses are
-    checkpointed, which also cuts the lineage of the loop.
+    loan id is carried by another candidate too). A round takes on only the
+    groups that still have undecided rows, and what earlier rounds accepted
+    under shared loan ids.
     """
     w = Window.partitionBy(GROUP_NULL, GROUP_ID).orderBy("arrival")
-    base = (rows.withColumn(PLACE, F.row_number().over(w))
-            .withColumn("loan_day", F.unix_date("loan_date"))
-            .withColumn("due_day", F.unix_date("due_date"))
-            .withColumn("status", F.lit(UNDECIDED))
-            .checkpoint(eager=True))
+    current = written(rows.withColumn(PLACE, F.row_number().over(w))
+                      .withColumn("loan_day", F.unix_date("loan_date"))
+                      .withColumn("due_day", F.unix_date("due_date"))
+                      .withColumn("status", F.lit(UNDECIDED)).drop("loan_date", "due_date"))
     fold = _fold_factory(rule, limit)
-    current = base
+    own = F.struct(F.col(GROUP_NULL), F.col(GROUP_ID))
+    taken = current.limit(0).select("loan_id", F.col("arrival").alias("_taken_at"))
+    settled = []
     while True:
-        undecided = current.filter(F.col("status") == UNDECIDED)
-        if undecided.isEmpty():
-            return current.select(ROW_ID, "status")
-        groups = undecided.select(GROUP_NULL, GROUP_ID).distinct()
-        state = _loan_id_state(current)
-        own = F.struct(F.col(GROUP_NULL), F.col(GROUP_ID))
         other_first = F.when(F.struct(F.col("_w1")[GROUP_NULL], F.col("_w1")[GROUP_ID]) == own,
                              F.col("_w2")).otherwise(F.col("_w1")["_first"])
-        active = (current.join(groups, [GROUP_NULL, GROUP_ID], "left_semi")
-                  .join(state, "loan_id", "left")
+        active = (current.join(_loan_id_state(current, taken), "loan_id", "left")
                   .withColumn("taken_before",
                               F.coalesce(F.col("_taken_at") < F.col("arrival"), F.lit(False)))
                   .withColumn("pending_before",
                               F.coalesce(other_first < F.col("arrival"), F.lit(False)))
                   .select(ROW_ID, PLACE, GROUP_NULL, GROUP_ID, "loan_id", "loan_day", "due_day",
                           "candidate", "shared", "status", "taken_before", "pending_before"))
-        decided = (fold_partitions(active, [GROUP_NULL, GROUP_ID], [PLACE], fold, _FOLD_SCHEMA)
-                   .withColumnRenamed("status", "_new"))
-        current = (current.join(decided, ROW_ID, "left")
-                   .withColumn("status", F.coalesce("_new", "status")).drop("_new")
-                   .checkpoint(eager=True))
+        decided = fold_partitions(active, [GROUP_NULL, GROUP_ID], [PLACE], fold, _FOLD_SCHEMA)
+        after = written(current.drop("status").join(decided, ROW_ID))
+        settled.append(after.select(ROW_ID, "status").filter(F.col("status") != UNDECIDED))
+        groups = after.filter(F.col("status") == UNDECIDED).select(GROUP_NULL, GROUP_ID).distinct()
+        if groups.isEmpty():
+            return reduce(DataFrame.unionByName, settled).distinct()
+        accepted = after.filter(F.col("shared") & (F.col("status") == ACCEPTED))
+        taken = taken.unionByName(accepted.select("loan_id", F.col("arrival").alias("_taken_at")))
+        current = written(after.join(groups, [GROUP_NULL, GROUP_ID], "left_semi"))
 
 
 def group_columns(user_col: str = "user_id") -> list:
@@ -213,16 +214,15 @@ def accepted_rows_lifetime(rows: DataFrame, limit: int) -> DataFrame:
     first_of_pair = (cands.filter(F.col("shared"))
                      .groupBy("loan_id", GROUP_NULL, GROUP_ID)
                      .agg(F.min("arrival").alias("arrival")).withColumn("_keep", F.lit(True)))
-    cands = (cands.join(first_of_pair, ["loan_id", GROUP_NULL, GROUP_ID, "arrival"], "left")
-             .filter(~F.col("shared") | F.col("_keep").isNotNull()).drop("_keep"))
+    cands = written(cands.join(first_of_pair, ["loan_id", GROUP_NULL, GROUP_ID, "arrival"], "left")
+                    .filter(~F.col("shared") | F.col("_keep").isNotNull())
+                    .select(ROW_ID, "arrival", GROUP_NULL, GROUP_ID, "loan_id", "loan_date",
+                            "due_date", "candidate", "shared"))
     contested = cands.filter(F.col("shared")).select(GROUP_NULL, GROUP_ID).distinct()
     direct = (cands.join(contested, [GROUP_NULL, GROUP_ID], "left_anti").select(ROW_ID))
-    folded = (cands.join(contested, [GROUP_NULL, GROUP_ID], "left_semi")
-              .select(ROW_ID, "arrival", GROUP_NULL, GROUP_ID, "loan_id", "loan_date",
-                      "due_date", "candidate", "shared"))
+    folded = cands.join(contested, [GROUP_NULL, GROUP_ID], "left_semi")
     resolved = resolve_in_rounds(folded, LIFETIME, limit)
-    return (direct.unionByName(resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID))
-            .checkpoint(eager=True))
+    return written(direct.unionByName(resolved.filter(F.col("status") == ACCEPTED).select(ROW_ID)))
 
 
 _EVENT_SCHEMA = T.StructType([T.StructField(ROW_ID, T.LongType()),
@@ -315,9 +315,8 @@ def statuses_concurrent(rows: DataFrame, limit: int) -> DataFrame:
                .join(reach, ["user_id", "_day"], "left")
                .select(ROW_ID, (F.col("_from").isNotNull()
                                 & (F.col("_from") < F.col("arrival"))).alias("_limited")))
-    return (rows.select(ROW_ID).join(accepted.withColumn("_acc", F.lit(True)), ROW_ID, "left")
-            .join(limited, ROW_ID, "left")
-            .select(ROW_ID, F.when(F.col("_acc"), F.lit(ACCEPTED))
-                    .when(F.col("_limited"), F.lit(OVER_LIMIT))
-                    .otherwise(F.lit(NOT_CANDIDATE)).alias("status"))
-            .checkpoint(eager=True))
+    return written(rows.select(ROW_ID).join(accepted.withColumn("_acc", F.lit(True)), ROW_ID, "left")
+                   .join(limited, ROW_ID, "left")
+                   .select(ROW_ID, F.when(F.col("_acc"), F.lit(ACCEPTED))
+                           .when(F.col("_limited"), F.lit(OVER_LIMIT))
+                           .otherwise(F.lit(NOT_CANDIDATE)).alias("status")))

@@ -28,10 +28,11 @@ from pyspark.sql.window import Window
 
 from shelfmark.operators.admission import (ACCEPTED, OVER_LIMIT, accepted_rows_lifetime,
                                            fold_partitions, statuses_concurrent)
-from shelfmark.operators.ordering import (ROW_ID, kth_key_per_group, nulls_first_key,
-                                          with_arrival_key)
+from shelfmark.operators.ordering import (LOAN_ARRIVAL_COLUMNS, ROW_ID, kth_key_per_group,
+                                          nulls_first_key, with_arrival_key)
 from shelfmark.sources.batches import batch_folder, new_batch_id, read_batches
 from shelfmark.sources.catalog import Tables, feed_schema
+from shelfmark.sources.steps import written
 
 LOAN_LIMIT = 3
 LOAN_COLUMNS = ["loan_id", "instance_id", "user_id", "loan_date", "due_date", "received_at"]
@@ -39,20 +40,11 @@ DECISION_COLUMNS = LOAN_COLUMNS + ["accepted", "reason"]
 
 
 def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
-    """Feed rows with row id, arrival key and the rules that ignore earlier rows.
-
-    Admission checkpoints this frame once: every later step reads it several
-    times, and the checkpoint both keeps the plan small and fixes each row's
-    id for the whole run, whatever tasks are retried.
-    """
+    """Feed rows with the rules that ignore earlier rows."""
     copies = t.book_instances.select("instance_id", F.lit(True).alias("_copy"))
     users = t.users.select("user_id", F.lit(True).alias("_user"))
     extra = [c for c in feed.columns if c == "_prior"]
-    rows = with_arrival_key(feed.select(*LOAN_COLUMNS, *extra))
-    if extra:
-        # Loans accepted earlier come before all rows of the feed, equal ones included.
-        rows = rows.withColumn("arrival", F.struct((~F.col("_prior")).alias("new"),
-                                                   F.col("arrival").alias("at")))
+    rows = feed.select(*LOAN_COLUMNS, *extra)
     return (rows.join(copies, "instance_id", "left").join(users, "user_id", "left")
             .withColumn("due_before", F.coalesce(F.col("due_date") < F.col("loan_date"),
                                                  F.lit(False)))
@@ -65,6 +57,19 @@ def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
             .drop("_copy", "_user"))
 
 
+def in_arrival_order(flagged: DataFrame) -> DataFrame:
+    """Write flagged rows in arrival order, numbered by it; earlier accepted loans come first.
+
+    The number is row id and arrival key in one: it grows with the partition,
+    and within it with the row. So the feed is put in order once, and all later
+    steps compare, sort and join by one number.
+    """
+    order = [F.struct(*([~F.col("_prior")] if "_prior" in flagged.columns else []),
+                      nulls_first_key(flagged, LOAN_ARRIVAL_COLUMNS, None))]
+    return written(flagged.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn(ROW_ID, F.monotonically_increasing_id())).withColumn("arrival", F.col(ROW_ID))
+
+
 def _reason(limited: F.Column, taken_before: F.Column) -> F.Column:
     return (F.when(F.col("due_before"), F.lit("due_before_loan"))
             .when(limited, F.lit("loan_limit"))
@@ -123,7 +128,7 @@ def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = Non
     extended); decisions then continue from it.
     """
     rows = with_prior_loans(t.book_loans if feed is None else feed, prior)
-    flagged = _mark_prior(flag_order_independent_rules(rows, t)).checkpoint(eager=True)
+    flagged = in_arrival_order(_mark_prior(flag_order_independent_rules(rows, t)))
     accepted_ids = accepted_rows_lifetime(
         flagged.select(ROW_ID, "arrival", "user_id", "loan_id", "loan_date", "due_date",
                        "candidate"), limit)
@@ -137,8 +142,7 @@ def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = Non
 def admit_loans_concurrent(t: Tables, limit: int = LOAN_LIMIT,
                            feed: DataFrame | None = None) -> DataFrame:
     """One decision per feed row, repeats included, limiting loans open at once."""
-    flagged = flag_order_independent_rules(t.book_loans if feed is None else feed,
-                                           t).checkpoint(eager=True)
+    flagged = in_arrival_order(flag_order_independent_rules(t.book_loans if feed is None else feed, t))
     judged = flagged.filter(~F.col("due_before") & (F.col("user_id").isNotNull()
                                                      | F.col("candidate")))
     statuses = statuses_concurrent(
@@ -161,10 +165,10 @@ def run_admission(decisions: DataFrame, loan_table: str, quarantine: str) -> Dat
 
     Both tables have the batch folders that the loan streams read and write.
 
-    The decisions are checkpointed first so both outputs, and the returned
+    The decisions are written first so both outputs, and the returned
     frame, come from one evaluation.
     """
-    decided, batch = decisions.checkpoint(eager=True), new_batch_id()
+    decided, batch = written(decisions), new_batch_id()
     (decided.filter(F.col("accepted")).select(*LOAN_COLUMNS)
      .write.parquet(batch_folder(loan_table, batch)))
     (decided.filter(~F.col("accepted")).select(*LOAN_COLUMNS, "reason")
