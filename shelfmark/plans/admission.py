@@ -20,14 +20,12 @@ joins.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from shelfmark.operators.admission import (ACCEPTED, OVER_LIMIT, accepted_rows_lifetime,
-                                           fold_partitions, statuses_concurrent)
+                                           statuses_concurrent)
 from shelfmark.operators.ordering import (LOAN_ARRIVAL_COLUMNS, ROW_ID, kth_key_per_group,
                                           nulls_first_key, with_arrival_key)
 from shelfmark.sources.batches import batch_folder, new_batch_id, read_batches
@@ -181,46 +179,28 @@ def run_admission(decisions: DataFrame, loan_table: str, quarantine: str) -> Dat
 
 CONCURRENT_ORDER = ["loan_date", "received_at", "loan_id", "instance_id", "due_date"]
 
-_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
-                            T.StructField("loan_day", T.IntegerType()),
-                            T.StructField("open_before", T.IntegerType())])
 
+def _open_before_days(days: DataFrame, limit: int) -> DataFrame:
+    """(user_id, loan_day, open_before): loans open at the start of each of a member's days.
 
-def _open_before_days(limit: int):
-    """Fold members' days, sorted by (member, day, place): loans open at each day's start.
-
-    A place-0 marker row opens each member-day; the day's first ``limit``
-    rows due on or after it follow. Runs under ``mapInPandas`` with state
-    carried across batches.
+    ``days`` has user_id, loan_day and dues: when the day's first ``limit`` loans
+    that stay open are due, in turn. Days are taken in order, carrying the due
+    days of open loans, ``limit`` at most.
     """
+    start = F.expr("struct(cast(array() AS array<int>) AS dues, "
+                   "cast(array() AS array<struct<loan_day: int, open_before: int>>) AS days)")
+
+    def next_day(state, day):
+        still = F.filter(state["dues"], lambda due: due >= day["loan_day"])
+        fits = F.slice(day["dues"], F.lit(1), F.greatest(F.lit(limit) - F.size(still), F.lit(0)))
+        today = F.struct(day["loan_day"].alias("loan_day"), F.size(still).alias("open_before"))
+        return F.struct(F.concat(still, fits).alias("dues"),
+                        F.concat(state["days"], F.array(today)).alias("days"))
 
-    def fold(batches):
-        member = None
-        dues: list[int] = []
-        room = 0
-        for pdf in batches:
-            users = pdf["user_id"].to_numpy()
-            days = pdf["loan_day"].to_numpy()
-            places = pdf["_place"].to_numpy()
-            due_days = pdf["due_day"].to_numpy()
-            out_users, out_days, out_open = [], [], []
-            for i in range(len(days)):
-                if users[i] != member:
-                    member, dues, room = users[i], [], 0
-                if places[i] == 0:
-                    dues = [d for d in dues if d >= days[i]]
-                    out_users.append(int(users[i]))
-                    out_days.append(int(days[i]))
-                    out_open.append(len(dues))
-                    room = max(0, limit - len(dues))
-                elif room > 0:
-                    dues.append(int(due_days[i]))
-                    room -= 1
-            yield pd.DataFrame({"user_id": pd.Series(out_users, dtype="int64"),
-                                "loan_day": pd.Series(out_days, dtype="int32"),
-                                "open_before": pd.Series(out_open, dtype="int32")})
-
-    return fold
+    return (days.groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(F.struct("loan_day", "dues"))).alias("days"))
+            .select("user_id", F.explode(F.aggregate("days", start, next_day, lambda s: s["days"])).alias("day"))
+            .select("user_id", "day.*"))
 
 
 def concurrent_loan_limit(t: Tables, limit: int = LOAN_LIMIT) -> DataFrame:
@@ -247,11 +227,12 @@ def concurrent_loan_limit(t: Tables, limit: int = LOAN_LIMIT) -> DataFrame:
               .withColumn("_place", F.row_number().over(w))
               .filter(F.col("_place") <= limit))
     days = (rows.select("user_id", "loan_day").distinct()
-            .select("user_id", "loan_day", F.lit(None).cast("int").alias("due_day"),
-                    F.lit(0).alias("_place")))
-    open_before = fold_partitions(
-        firsts.select("user_id", "loan_day", "due_day", "_place").unionByName(days),
-        ["user_id"], ["loan_day", "_place"], _open_before_days(limit), _DAY_SCHEMA)
+            .select("user_id", "loan_day", F.lit(None).cast("struct<place: int, due: int>").alias("due")))
+    marked = firsts.select("user_id", "loan_day", F.struct(F.col("_place").alias("place"), F.col("due_day").alias("due"))
+                           .alias("due"))
+    by_day = (marked.unionByName(days).groupBy("user_id", "loan_day")
+              .agg(F.sort_array(F.collect_list("due"))["due"].alias("dues")))
+    open_before = _open_before_days(by_day, limit)
     cut = (firsts.join(open_before, ["user_id", "loan_day"])
            .filter(F.col("_place") == F.lit(limit) - F.col("open_before"))
            .select("user_id", "loan_day", F.col("order").alias("_cut")))

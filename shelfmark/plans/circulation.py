@@ -254,8 +254,8 @@ GROUP BY l.library_id, bt.book_type_id, bt.type_name
 
 def library_genre_mix(t: Tables) -> DataFrame:
     """Each branch's copies per genre and their share of all its copies."""
-    copies = _branch_copies(t).join(t.book_instances.select("instance_id", "book_id"),
-                                    "instance_id")
+    copies = (t.book_instances.select("library_id", "book_id")
+              .join(t.libraries.select("library_id"), "library_id", "left_semi"))
     totals = copies.groupBy("library_id").agg(F.count(F.lit(1)).alias("total"))
     per_book = copies.groupBy("library_id", "book_id").agg(F.count(F.lit(1)).alias("n"))
     types = t.book_types.select("book_type_id", F.col("type_name").alias("genre"))

@@ -214,29 +214,53 @@ SELECT loan_id, instance_id, user_id, loan_date, due_date, received_at,
 
 
 # --------------------------------------------------------------------------
+def _row_rules(table: str) -> dict[str, list[F.Column]]:
+    """Rules that a row of ``table`` breaks by itself; one can be broken several times."""
+    rules = {"missing_value": [F.col(c).isNull() for c in REQUIRED.get(table, [])],
+             "overlong_text": [trimmed_length(c) > n for c, n in MAX_LENGTH.get(table, {}).items()]}
+    if table == "genders":
+        rules["invalid_gender"] = [~F.upper("gender_name").isin(ALLOWED_GENDER_NAMES)]
+    if table == "book_types":
+        rules["invalid_book_type"] = [~F.upper("type_name").isin(ALLOWED_BOOK_TYPES)]
+    if table == "authorship":
+        rules["invalid_role"] = [~F.upper("authorship_type").isin(ALLOWED_AUTHORSHIP_TYPES)]
+    if table == "book_loans":
+        rules["due_before_loan"] = [F.col("due_date") < F.col("loan_date")]
+    return {rule: broken for rule, broken in rules.items() if broken}
+
+
 def data_quality_summary(t: Tables) -> DataFrame:
-    """Findings per (table, rule) over every integrity check, as one scorecard."""
-    def per_table(df: DataFrame, rule: str) -> DataFrame:
-        return (df.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-                .select("table_name", F.lit(rule).alias("rule"), "violations"))
-
-    def fixed(df: DataFrame, table: str, rule: str) -> DataFrame:
-        return (df.agg(F.count(F.lit(1)).alias("violations"))
-                .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        "violations"))
-
-    parts = [
-        per_table(missing_required_values(t), "missing_value"),
-        per_table(overlong_text_values(t), "overlong_text"),
-        per_table(orphan_references(t), "orphan_reference"),
-        fixed(duplicate_loan_ids(t), "book_loans", "duplicate_id"),
-        fixed(invalid_gender_names(t), "genders", "invalid_gender"),
-        fixed(invalid_book_types(t), "book_types", "invalid_book_type"),
-        fixed(invalid_authorship_roles(t), "authorship", "invalid_role"),
-        fixed(loan_date_violations(t), "book_loans", "due_before_loan"),
-        fixed(loan_limit_violations(t), "book_loans", "loan_limit"),
-    ]
-    return _union_all(parts).filter(F.col("violations") > 0)
+    """Findings per (table, rule) over every integrity check, as one scorecard.
+
+    Only counts are needed, so no finding is listed. One pass over a table counts
+    all rules that look at single rows. The others follow from how many rows hold
+    each key: repeats of a loan id, loans beyond a member's limit, and references
+    to missing rows. So ``book_loans`` is read once, and once for each of three keys.
+    """
+    def found(df: DataFrame, table: str, rule: str, violations: F.Column) -> DataFrame:
+        return df.agg(F.coalesce(violations, F.lit(0)).cast("long").alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+
+    def holders(table: str, key: str) -> DataFrame:
+        return t.get(table).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("held"))
+
+    parts = []
+    for table in sorted({*REQUIRED, *MAX_LENGTH, "genders", "book_types", "authorship", "book_loans"}):
+        rules = _row_rules(table)
+        times = [sum((F.count(F.when(broken, 1)) for broken in cases), F.lit(0)).cast("long").alias(rule)
+                 for rule, cases in rules.items()]
+        scores = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations"))
+                                     for rule in rules])).alias("score")
+        parts.append(t.get(table).agg(*times).select(F.lit(table).alias("table_name"), scores)
+                     .select("table_name", "score.*"))
+    for child, col, parent in FOREIGN_KEYS:
+        missing = orphans(holders(child, col), col, t.get(parent), key_of(parent))
+        parts.append(found(missing, child, "orphan_reference", F.sum("held")))
+    parts.append(found(holders("book_loans", "loan_id"), "book_loans", "duplicate_id", F.sum(F.col("held") - 1)))
+    parts.append(found(holders("book_loans", "user_id"), "book_loans", "loan_limit",
+                       F.sum(F.greatest(F.col("held") - LOAN_LIMIT, F.lit(0)))))
+    return (_union_all(parts).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
+            .filter(F.col("violations") > 0))
 
 
 DATA_QUALITY_SUMMARY_SQL = f"""
