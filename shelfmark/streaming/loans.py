@@ -8,8 +8,9 @@ replayed micro-batch changes nothing:
   mode; each micro-batch's updated counts go to a folder named after the
   batch id, overwritten on replay, and the current count of a day is the one
   from the latest batch.
-* ``dedup_loan_feed_stream``, ``admit_loans_stream`` and
-  ``borrow_books_stream`` judge each micro-batch
+* ``dedup_loan_feed_stream`` keeps the loan ids seen so far in the state
+  store, and overwrites its own batch folder on replay.
+* ``admit_loans_stream`` and ``borrow_books_stream`` judge each micro-batch
   against everything accepted in earlier batches (read back from the output
   folders of batches with a smaller id) and overwrite their own batch
   folder, so a replay recomputes the same decisions from the same state.
@@ -60,27 +61,26 @@ def dedup_loan_feed_stream(spark: SparkSession, source: str, output: str,
                            checkpoint: str) -> StreamingQuery:
     """Stream the loan feed into ``output`` keeping only each loan id's first row.
 
-    Within a micro-batch the first arrival per id is a ``min`` over the
-    arrival-order key (pre-aggregated map-side, so a hot id costs one row per
-    task); ids already written by earlier batches are dropped with an
-    anti-join against the output, however late the repeat comes.
+    The ids seen so far are kept in Spark's state store, with the times of the
+    first and the last micro-batch that held them. A micro-batch only looks up
+    its own ids, however long the history, and writes those it is the first to
+    hold. Spark logs the time of a micro-batch before it runs, so a replay
+    comes to the same result.
     """
-
     require_own_batches(spark, output, checkpoint)
-
-    def keep_first(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, output, _LOAN_SCHEMA, before=batch_id).select("loan_id")
-        keyed = batch.withColumn("_arrival", nulls_first_key(batch, LOAN_ARRIVAL_COLUMNS, None))
-        firsts = (keyed.groupBy("loan_id")
-                  .agg(F.min(F.struct("_arrival", *[c for c in LOAN_COLUMNS if c != "loan_id"]))
-                       .alias("_first"))
-                  .select("loan_id", *[F.col("_first")[c].alias(c)
-                                       for c in LOAN_COLUMNS if c != "loan_id"])
-                  .join(earlier, "loan_id", "left_anti")
-                  .select(*LOAN_COLUMNS))
-        firsts.write.mode("overwrite").parquet(batch_folder(output, batch_id))
-
-    return (read_stream(spark, "book_loans", source).writeStream.foreachBatch(keep_first)
+    feed = read_stream(spark, "book_loans", source)
+    others = [c for c in LOAN_COLUMNS if c != "loan_id"]
+    firsts = (feed.withColumn("_arrival", nulls_first_key(feed, LOAN_ARRIVAL_COLUMNS, None))
+              .withColumn("_at", F.current_timestamp())
+              .groupBy("loan_id").agg(F.min(F.struct("_arrival", *others)).alias("_first"),
+                                      F.min("_at").alias("_since"), F.max("_at").alias("_latest")))
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        (batch.filter(F.col("_since") == F.col("_latest"))
+         .select("loan_id", *[F.col("_first")[c].alias(c) for c in others]).select(*LOAN_COLUMNS)
+         .write.mode("overwrite").parquet(batch_folder(output, batch_id)))
+
+    return (firsts.writeStream.outputMode("update").foreachBatch(write_new)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
