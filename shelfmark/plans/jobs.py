@@ -276,6 +276,14 @@ def also_borrowed_books(spark: SparkSession, root: str) -> DataFrame:
     return suggestions.also_borrowed_books(load_tables(spark, root))
 
 
+def purchase_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.purchase_suggestions(load_tables(spark, root))
+
+
+def move_due_dates_off_closures(spark: SparkSession, root: str) -> DataFrame:
+    return returns.move_due_dates(load_tables(spark, root), scratch_path(spark, "loans-due-on-open-days"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write. Each writes under a fresh folder in the session's shared
 # checkpoint location and returns what it wrote.

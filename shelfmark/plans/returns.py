@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfmark.functions.lending import as_date, late_fee_rate
 from shelfmark.plans.described import reading_material_copies
@@ -195,7 +196,62 @@ def run_settlement(t: Tables, quarantine: str) -> DataFrame:
     return settle_returns(t)
 
 
+# --------------------------------------------------------------------------
+MOVED_DUE_DATES_SQL = """
+WITH closed AS (
+  SELECT DISTINCT library_id, CAST(unnest(generate_series(closed_from, closed_to, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM library_closures WHERE closed_from <= closed_to),
+runs AS (
+  SELECT library_id, day, day - CAST(row_number() OVER (PARTITION BY library_id ORDER BY day) AS INTEGER) AS run
+  FROM closed),
+reopening AS (SELECT library_id, day, max(day) OVER (PARTITION BY library_id, run) + 1 AS open_day FROM runs)
+SELECT bl.loan_id, bi.library_id, bl.due_date, r.open_day AS new_due_date
+FROM book_loans bl JOIN book_instances bi ON bi.instance_id = bl.instance_id
+JOIN reopening r ON r.library_id = bi.library_id AND r.day = bl.due_date
+"""
+
+
+def reopening_days(t: Tables) -> DataFrame:
+    """(library_id, due_date, new_due_date): each day a branch is closed, and its next open day.
+
+    Closures that overlap or follow each other are joined into one first, so a
+    row only has to look at the closures before it.
+    """
+    closures = t.get("library_closures").filter(F.col("closed_from") <= F.col("closed_to"))
+    earlier = (Window.partitionBy("library_id").orderBy("closed_from", "closed_to")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    in_turn = Window.partitionBy("library_id").orderBy("closed_from", "closed_to")
+    apart = F.col("closed_from") > F.date_add(F.max("closed_to").over(earlier), 1)
+    runs = (closures.filter(F.col("library_id").isNotNull())
+            .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("apart").over(in_turn))
+            .groupBy("library_id", "run").agg(F.min("closed_from").alias("first"), F.max("closed_to").alias("last")))
+    return runs.select("library_id", F.explode(F.sequence("first", "last")).alias("due_date"),
+                       F.date_add("last", 1).alias("new_due_date"))
+
+
+def _with_open_due_dates(t: Tables) -> DataFrame:
+    copies = t.book_instances.select("instance_id", "library_id")
+    return (t.book_loans.join(copies, "instance_id", "left")
+            .join(reopening_days(t), ["library_id", "due_date"], "left"))
+
+
+def moved_due_dates(t: Tables) -> DataFrame:
+    """Loans due on a day their branch is closed, with its next open day as the new due date."""
+    return (_with_open_due_dates(t).filter(F.col("new_due_date").isNotNull())
+            .select("loan_id", "library_id", "due_date", "new_due_date"))
+
+
+def move_due_dates(t: Tables, output: str) -> DataFrame:
+    """Write all loans to ``output``, none of them due on a closed day; returns those that moved."""
+    due = F.coalesce("new_due_date", "due_date").alias("due_date")
+    columns = [due if c == "due_date" else F.col(c) for c in t.book_loans.columns]
+    _with_open_due_dates(t).select(*columns).write.parquet(output)
+    return moved_due_dates(t)
+
+
 RETURNS_FUNCS = {
+    "moved_due_dates": moved_due_dates,
     "settle_returns": settle_returns,
     "member_overdue_aging": member_overdue_aging,
     "copy_turnover_by_genre": copy_turnover_by_genre,
@@ -204,6 +260,7 @@ RETURNS_FUNCS = {
 }
 
 RETURNS_SQLS = {
+    "moved_due_dates": MOVED_DUE_DATES_SQL,
     "settle_returns": SETTLE_RETURNS_SQL,
     "member_overdue_aging": MEMBER_OVERDUE_AGING_SQL,
     "copy_turnover_by_genre": COPY_TURNOVER_BY_GENRE_SQL,
