@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 import os
 
-from shelfmark.plans import (admission, circulation, described, estimates, lending, maintenance,
-                             publishing, quality, reports, returns, suggestions)
+from shelfmark.plans import (admission, circulation, described, editions, estimates, forecast, lending,
+                             maintenance, privacy, publishing, quality, reports, returns, search, suggestions)
 from shelfmark.session import scratch_path
 from shelfmark.sources.catalog import load_tables, table_glob
-from shelfmark.streaming import loans as streams
+from shelfmark.streaming import copies, loans as streams
 
 
 def author_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -284,6 +284,14 @@ def move_due_dates_off_closures(spark: SparkSession, root: str) -> DataFrame:
     return returns.move_due_dates(load_tables(spark, root), scratch_path(spark, "loans-due-on-open-days"))
 
 
+def group_editions(spark: SparkSession, root: str) -> DataFrame:
+    return editions.group_editions(load_tables(spark, root))
+
+
+def forecast_branch_loans(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_branch_loans(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write. Each writes under a fresh folder in the session's shared
 # checkpoint location and returns what it wrote.
@@ -306,6 +314,14 @@ def settle_returns(spark: SparkSession, root: str) -> DataFrame:
     return returns.run_settlement(load_tables(spark, root), scratch_path(spark, "returns-without-loan"))
 
 
+def anonymise_old_loans(spark: SparkSession, root: str) -> DataFrame:
+    return privacy.anonymise_history(load_tables(spark, root), scratch_path(spark, "anonymous"))
+
+
+def catalogue_search_index(spark: SparkSession, root: str) -> DataFrame:
+    return search.write_search_index(load_tables(spark, root), scratch_path(spark, "search-index"))
+
+
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "catalogue")
     return maintenance.load_catalogue(spark, root, os.path.join(base, "tables"),
@@ -360,3 +376,12 @@ def daily_loans_per_library_stream(spark: SparkSession, root: str) -> DataFrame:
         spark, table_glob(root, "book_loans"), load_tables(spark, root), output,
         os.path.join(base, "checkpoint")))
     return streams.read_daily_loans(spark, output)
+
+
+def copy_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "copy-status")
+    output = os.path.join(base, "status")
+    streams.run_to_end(copies.copy_status_stream(
+        spark, table_glob(root, "book_loans"), table_glob(root, "loan_returns"), output,
+        os.path.join(base, "checkpoint")))
+    return copies.read_copy_status(load_tables(spark, root), output)

@@ -7,6 +7,7 @@ so a stream that continues such a table counts their rows as earlier.
 from __future__ import annotations
 
 import os
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """The largest batch id written under ``path``, from the names of its files; -1 if there is none."""
+    files = read_batches(spark, path, T.StructType([T.StructField(BATCH, T.LongType())])).inputFiles()
+    return max((int(re.search(rf"{BATCH}=(-?\d+)", name)[1]) for name in files), default=-1)
+
+
 def require_own_batches(spark: SparkSession, path: str, checkpoint: str) -> None:
     """Refuse a stream with a new checkpoint on a table that a stream has filled.
 
