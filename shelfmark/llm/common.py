@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfmark.session import scratch_path
+from shelfmark.sources.steps import written as materialised
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -12,8 +12,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows up to which a small table (sources, suffixes, sampled ids) is broadcast.
 BROADCAST_ROWS = 50_000
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
@@ -24,22 +22,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def materialised(df: DataFrame) -> DataFrame:
-    """Write df to a new folder under the session's shared checkpoint folder and go on from there.
-
-    Executors may be lost afterwards, and the shuffle files behind df, which
-    nothing reads again, are removed as soon as it is written.
-    """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "step")
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hash_sample(df: DataFrame, rows: int, *keys: str, total: int | None = None) -> DataFrame:
     """At most rows rows of df: those whose keys have the smallest hashes.
 
