@@ -164,13 +164,15 @@ def run_admission(decisions: DataFrame, loan_table: str, quarantine: str) -> Dat
     Both tables have the batch folders that the loan streams read and write.
 
     The decisions are written first so both outputs, and the returned
-    frame, come from one evaluation.
+    frame, come from one evaluation. Loans are written last: a run that broke
+    off has admitted nothing and can be repeated, and its quarantine folder has
+    no counterpart in the loan table.
     """
     decided, batch = written(decisions), new_batch_id()
-    (decided.filter(F.col("accepted")).select(*LOAN_COLUMNS)
-     .write.parquet(batch_folder(loan_table, batch)))
     (decided.filter(~F.col("accepted")).select(*LOAN_COLUMNS, "reason")
      .write.parquet(batch_folder(quarantine, batch)))
+    (decided.filter(F.col("accepted")).select(*LOAN_COLUMNS)
+     .write.parquet(batch_folder(loan_table, batch)))
     return decided
 
 

@@ -218,12 +218,13 @@ def run_borrow_books(t: Tables, loan_table: str, rejected_path: str,
 
 
 def _write_decisions(decisions: DataFrame, loan_table: str, rejected_path: str) -> DataFrame:
+    """Loans are written last: a run that broke off has lent nothing and can be repeated."""
     decisions, batch = decisions.checkpoint(eager=True), new_batch_id()
+    (decisions.filter(~F.col("accepted"))
+     .write.parquet(batch_folder(rejected_path, batch)))
     (decisions.filter(F.col("accepted"))
      .select("loan_id", "instance_id", "user_id", "loan_date", "due_date")
      .write.parquet(batch_folder(loan_table, batch)))
-    (decisions.filter(~F.col("accepted"))
-     .write.parquet(batch_folder(rejected_path, batch)))
     return decisions
 
 

@@ -11,9 +11,10 @@ replayed micro-batch changes nothing:
 * ``dedup_loan_feed_stream`` keeps the loan ids seen so far in the state
   store, and overwrites its own batch folder on replay.
 * ``admit_loans_stream`` and ``borrow_books_stream`` judge each micro-batch
-  against everything accepted in earlier batches (read back from the output
+  against the loans accepted in earlier batches (read back from the output
   folders of batches with a smaller id) and overwrite their own batch
   folder, so a replay recomputes the same decisions from the same state.
+  Members have few accepted loans, so this table does not grow with the feed.
 
 Sources deliver rows in arrival order across micro-batches (a file stream
 takes files in modification-time order, one per trigger by default), so the
@@ -154,6 +155,7 @@ _DECISION_SCHEMA = T.StructType([
     T.StructField("instance_id", T.LongType()), T.StructField("user_id", T.LongType()),
     T.StructField("loan_date", T.DateType()), T.StructField("due_date", T.DateType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType())])
+_MEMBER = T.StructType([T.StructField("user_id", T.LongType())])
 
 
 def borrow_books_stream(spark: SparkSession, source: str, t: Tables, decisions: str,
@@ -161,27 +163,28 @@ def borrow_books_stream(spark: SparkSession, source: str, t: Tables, decisions:
                         limit: int = LOAN_LIMIT) -> StreamingQuery:
     """Judge borrow requests as they arrive; retries of a handled request are ignored.
 
-    Numbering continues from the requests handled in earlier batches, and
-    each member's quota from the loans accepted there.
+    Requests seen so far are kept by id in the state store. Numbering continues
+    from their number, which the footers of the decisions' files hold, and each
+    member's quota from the accepted loans, ``limit`` per member at most. So a
+    micro-batch reads no earlier requests, however many there were.
     """
 
     require_own_batches(spark, decisions, checkpoint)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, decisions, _DECISION_SCHEMA, before=batch_id)
-        handled = earlier.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        prior_loans = (earlier.filter(F.col("accepted") & F.col("user_id").isNotNull())
+        handled = read_batches(spark, decisions, _DECISION_SCHEMA, before=batch_id).count()
+        prior_loans = (read_batches(spark, loan_table, _MEMBER, before=batch_id)
+                       .join(batch.select("user_id").distinct(), "user_id", "left_semi")
                        .groupBy("user_id").agg(F.count(F.lit(1)).alias("loans")))
-        fresh = (batch.dropDuplicates(["request_id"])
-                 .join(earlier.select("request_id"), "request_id", "left_anti"))
-        decided = (judge_requests(fresh, t, limit, prior_loans, first_number=handled + 1)
+        decided = (judge_requests(batch, t, limit, prior_loans, first_number=handled + 1)
                    .drop("seq").checkpoint(eager=True))
         decided.write.mode("overwrite").parquet(batch_folder(decisions, batch_id))
         (decided.filter(F.col("accepted"))
          .select("loan_id", "instance_id", "user_id", "loan_date", "due_date")
          .write.mode("overwrite").parquet(batch_folder(loan_table, batch_id)))
 
-    return (read_stream(spark, "borrow_requests", source).writeStream.foreachBatch(judge)
+    return (read_stream(spark, "borrow_requests", source).dropDuplicates(["request_id"])
+            .writeStream.foreachBatch(judge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -191,4 +194,3 @@ def read_decisions(spark: SparkSession, decisions: str) -> DataFrame:
 
 def read_loan_table(spark: SparkSession, loan_table: str) -> DataFrame:
     return read_batches(spark, loan_table, _LOAN_SCHEMA)
-

@@ -72,6 +72,15 @@ def test_admission_stream_equals_batch_and_survives_restart(spark, t, scratch):
     assert rejected + len(got) == t.book_loans.count()
 
 
+def _forget_last_commit(checkpoint):
+    """As if the stream had stopped before its last micro-batch was marked as done."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in [str(last), f".{last}.crc"]:
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_dedup_stream_keeps_first_rows(spark, t, scratch):
     out, ck = os.path.join(scratch, "dedup"), os.path.join(scratch, "ck-dedup")
     feed = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER)
@@ -82,12 +91,7 @@ def test_dedup_stream_keeps_first_rows(spark, t, scratch):
     expected = list((Counter(everything) - Counter(repeats)).elements())
     assert bag_difference(got, expected) == ""
     # Replaying the last batch (its commit removed) writes nothing twice.
-    commits = os.path.join(ck, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(os.path.join(commits, str(last)))
-    checksum = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(checksum):
-        os.remove(checksum)
+    _forget_last_commit(ck)
     streams.run_to_end(streams.dedup_loan_feed_stream(spark, feed, out, ck))
     again = [tuple(r) for r in streams.read_first_loans(spark, out).collect()]
     assert bag_difference(again, expected) == ""
@@ -104,11 +108,22 @@ def test_daily_counts_stream_equals_batch(spark, t, scratch):
     assert bag_difference(got, [tuple(r) for r in batch.collect()]) == ""
 
 
-def test_borrow_stream_equals_batch(spark, t, scratch):
-    decisions, ck = os.path.join(scratch, "decisions"), os.path.join(scratch, "ck-borrow")
-    feed = _feed_dir(spark, scratch, "borrow_requests", ["requested_at", "request_id"])
-    streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions,
-                                                   os.path.join(scratch, "borrowed"), ck))
+def test_borrow_stream_equals_batch_across_restart_and_replay(spark, t, scratch):
+    decisions, loans, ck = (os.path.join(scratch, name) for name in ["decisions", "borrowed", "ck-borrow"])
+    order, expected = ["requested_at", "request_id"], [tuple(r) for r in lending.borrow_books(t).collect()]
+    for upto in [2, PARTS, PARTS]:
+        feed = _feed_dir(spark, scratch, "borrow_requests", order, upto=upto)
+        streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions, loans, ck))
+        _forget_last_commit(ck)
+    got = [tuple(r) for r in streams.read_decisions(spark, decisions).collect()]
+    assert bag_difference(got, expected) == ""
+    assert sorted(r.loan_id for r in spark.read.parquet(loans).collect()) == sorted(r[1] for r in expected if r[1])
+
+
+def test_late_retries_are_ignored(spark, t, scratch):
+    feed, decisions, ck = (os.path.join(scratch, name) for name in ["requests", "decisions", "ck-retries"])
+    for _ in range(2):
+        t.borrow_requests.coalesce(1).write.mode("append").parquet(feed)
+        streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions, os.path.join(scratch, "lent"), ck))
     got = [tuple(r) for r in streams.read_decisions(spark, decisions).collect()]
-    batch = [tuple(r) for r in lending.borrow_books(t).collect()]
-    assert bag_difference(got, batch) == ""
+    assert bag_difference(got, [tuple(r) for r in lending.borrow_books(t).collect()]) == ""
