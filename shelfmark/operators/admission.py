@@ -16,8 +16,9 @@ decomposed so that Spark does almost all of the work in parallel:
   over partitions sorted by member (state: the member's accepted loans). A candidate sharing its loan id
   with another member's earlier, still undecided candidate waits for the
   next round; rows of one member are decided in order. Every round decides
-  at least the globally earliest undecided row, so the loop ends, and in
-  practice after a handful of rounds because shared loan ids are rare.
+  at least the globally earliest undecided row, so the loop ends. Shared loan
+  ids are rare, so the rows that wait soon become few; then one task takes
+  them all in arrival order, and no row has to wait for another.
 
 The per-member fold only sees the rows that can still matter. For the
 lifetime limit those are bounded: everything after a member's third
@@ -44,25 +45,42 @@ ACCEPTED, OVER_LIMIT, DUPLICATE, NOT_CANDIDATE, UNDECIDED = "A", "L", "D", "N",
 
 GROUP_NULL, GROUP_ID, PLACE = "_g_null", "_g_id", "_place"
 
+# Rows of members with undecided loans up to which one task decides them all; it holds their members and loan ids.
+ONE_PASS_ROWS = 50_000
+
 _FOLD_SCHEMA = T.StructType([T.StructField(ROW_ID, T.LongType()),
                              T.StructField("status", T.StringType())])
 
 
-def _fold_factory(rule: str, limit: int):
-    """The per-member fold over rows sorted by (group, arrival place).
+class _Group:
+    """What the fold knows of a member: accepted loans, and whether a row waits for another member's."""
+
+    def __init__(self):
+        self.count = 0
+        self.open_dues: list[int] = []  # the largest due days of accepted rows, at most `limit`
+        self.stopped = False
+
 
-    It runs under ``mapInPandas`` on partitions sorted by group, walking the
-    Arrow batches of a partition in order and keeping the current group's
-    state across batch boundaries, so memory stays bounded by a batch and no
-    Python call is made per group.
+def _fold_factory(rule: str, limit: int, one_pass: bool):
+    """The fold over rows sorted by (group, arrival place), or by arrival alone in ``one_pass``.
+
+    It runs under ``mapInPandas``, walking the Arrow batches of a partition in
+    order and keeping its state across batch boundaries; no Python call is made
+    per group. Sorted by group, it holds one group at a time, so memory stays
+    bounded by a batch. In one pass it holds all groups and loan ids.
     """
 
     def fold(batches):
-        current = None
-        count = 0
-        open_dues: list[int] = []  # the largest due days of accepted rows, at most `limit`
+        current = group = None
+        groups: dict[tuple[bool, int], _Group] = {}
         taken: set = set()
-        stopped = False
+
+        def accept(group, loan_id, due_day):
+            group.count += 1
+            taken.add(loan_id)
+            if rule == CONCURRENT:
+                group.open_dues = sorted(group.open_dues + [int(due_day)])[-limit:]
+
         for pdf in batches:
             status = pdf["status"].to_numpy(dtype=object).copy()
             g_null = pdf[GROUP_NULL].to_numpy()
@@ -77,37 +95,34 @@ def _fold_factory(rule: str, limit: int):
             for i in range(len(status)):
                 key = (bool(g_null[i]), int(g_id[i]))
                 if key != current:
-                    current, count, open_dues, taken, stopped = key, 0, [], set(), False
+                    if not one_pass:
+                        groups.clear()
+                        taken.clear()
+                    current, group = key, groups.setdefault(key, _Group())
                 member = not key[0]
                 s = status[i]
                 if s != UNDECIDED:
                     if s == ACCEPTED:
-                        count += 1
-                        taken.add(loan_ids[i])
-                        if rule == CONCURRENT:
-                            open_dues = sorted(open_dues + [int(due_days[i])])[-limit:]
+                        accept(group, loan_ids[i], due_days[i])
                     continue
-                if stopped:
+                if group.stopped:
                     continue
                 if rule == LIFETIME:
-                    limited = member and count >= limit
+                    limited = member and group.count >= limit
                 else:
-                    limited = (member and len(open_dues) >= limit
-                               and open_dues[0] >= int(loan_days[i]))
+                    limited = (member and len(group.open_dues) >= limit
+                               and group.open_dues[0] >= int(loan_days[i]))
                 if not candidate[i]:
                     status[i] = OVER_LIMIT if limited else NOT_CANDIDATE
                 elif limited:
                     status[i] = OVER_LIMIT
                 elif loan_ids[i] in taken or (shared[i] and taken_before[i]):
                     status[i] = DUPLICATE
-                elif shared[i] and pending_before[i]:
-                    stopped = True
+                elif shared[i] and pending_before[i] and not one_pass:
+                    group.stopped = True
                 else:
                     status[i] = ACCEPTED
-                    count += 1
-                    taken.add(loan_ids[i])
-                    if rule == CONCURRENT:
-                        open_dues = sorted(open_dues + [int(due_days[i])])[-limit:]
+                    accept(group, loan_ids[i], due_days[i])
             yield pd.DataFrame({ROW_ID: pdf[ROW_ID].to_numpy(), "status": status})
 
     return fold
@@ -143,6 +158,16 @@ def _loan_id_state(rows: DataFrame, taken: DataFrame) -> DataFrame:
             .join(accepted, "loan_id", "full"))
 
 
+def _decide_in_one_pass(rows: DataFrame, taken: DataFrame, rule: str, limit: int) -> DataFrame:
+    """(row_id, status) of rows that one task can hold, taken in arrival order whatever their group."""
+    accepted = taken.groupBy("loan_id").agg(F.min("_taken_at").alias("_taken_at"))
+    known = (rows.join(accepted, "loan_id", "left")
+             .withColumn("taken_before", F.coalesce(F.col("_taken_at") < F.col("arrival"), F.lit(False)))
+             .withColumn("pending_before", F.lit(False)).drop("_taken_at"))
+    return (known.repartition(1).sortWithinPartitions("arrival")
+            .mapInPandas(_fold_factory(rule, limit, one_pass=True), _FOLD_SCHEMA))
+
+
 def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
     """Decide every row of ``rows``; returns (row_id, status).
 
@@ -151,18 +176,21 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
     due_date, candidate (passes the order-independent rules) and shared (its
     loan id is carried by another candidate too). A round takes on only the
     groups that still have undecided rows, and what earlier rounds accepted
-    under shared loan ids.
+    under shared loan ids. Once those groups have ``ONE_PASS_ROWS`` rows or
+    fewer, one task decides the rest.
     """
     w = Window.partitionBy(GROUP_NULL, GROUP_ID).orderBy("arrival")
     current = written(rows.withColumn(PLACE, F.row_number().over(w))
                       .withColumn("loan_day", F.unix_date("loan_date"))
                       .withColumn("due_day", F.unix_date("due_date"))
                       .withColumn("status", F.lit(UNDECIDED)).drop("loan_date", "due_date"))
-    fold = _fold_factory(rule, limit)
     own = F.struct(F.col(GROUP_NULL), F.col(GROUP_ID))
     taken = current.limit(0).select("loan_id", F.col("arrival").alias("_taken_at"))
     settled = []
     while True:
+        if current.count() <= ONE_PASS_ROWS:
+            settled.append(written(_decide_in_one_pass(current, taken, rule, limit)))
+            return reduce(DataFrame.unionByName, settled).distinct()
         other_first = F.when(F.struct(F.col("_w1")[GROUP_NULL], F.col("_w1")[GROUP_ID]) == own,
                              F.col("_w2")).otherwise(F.col("_w1")["_first"])
         active = (current.join(_loan_id_state(current, taken), "loan_id", "left")
@@ -172,7 +200,8 @@ def resolve_in_rounds(rows: DataFrame, rule: str, limit: int) -> DataFrame:
                               F.coalesce(other_first < F.col("arrival"), F.lit(False)))
                   .select(ROW_ID, PLACE, GROUP_NULL, GROUP_ID, "loan_id", "loan_day", "due_day",
                           "candidate", "shared", "status", "taken_before", "pending_before"))
-        decided = fold_partitions(active, [GROUP_NULL, GROUP_ID], [PLACE], fold, _FOLD_SCHEMA)
+        decided = fold_partitions(active, [GROUP_NULL, GROUP_ID], [PLACE], _fold_factory(rule, limit, one_pass=False),
+                                  _FOLD_SCHEMA)
         after = written(current.drop("status").join(decided, ROW_ID))
         settled.append(after.select(ROW_ID, "status").filter(F.col("status") != UNDECIDED))
         groups = after.filter(F.col("status") == UNDECIDED).select(GROUP_NULL, GROUP_ID).distinct()

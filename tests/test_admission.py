@@ -9,6 +9,7 @@ import models
 import pytest
 from builders import tables
 
+from shelfmark.operators import admission as rounds
 from shelfmark.oracle import bag_difference
 from shelfmark.plans import admission
 from shelfmark.sources.catalog import load_tables
@@ -28,13 +29,20 @@ def small(spark, data_dir):
     return load_tables(spark, os.path.join(data_dir, "sf0.001"))
 
 
-def test_lifetime_admission_matches_model(small):
+@pytest.fixture(params=["in rounds", "in one pass"])
+def way(request, monkeypatch):
+    """Contested loans are decided in rounds to the end, or all at once."""
+    if request.param == "in rounds":
+        monkeypatch.setattr(rounds, "ONE_PASS_ROWS", 0)
+
+
+def test_lifetime_admission_matches_model(small, way):
     rows, copies, users = _inputs(small)
     got = [tuple(r) for r in admission.admit_loans(small).collect()]
     assert bag_difference(got, models.admit(rows, copies, users)) == ""
 
 
-def test_concurrent_admission_matches_model(small):
+def test_concurrent_admission_matches_model(small, way):
     rows, copies, users = _inputs(small)
     got = [tuple(r) for r in admission.admit_loans_concurrent(small).collect()]
     assert bag_difference(got, models.admit(rows, copies, users, concurrent=True)) == ""
@@ -78,7 +86,7 @@ CASES = {
 
 @pytest.mark.parametrize("concurrent", [False, True])
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_hand_made_feeds(spark, case, concurrent):
+def test_hand_made_feeds(spark, case, concurrent, way):
     feed = CASES[case]
     t = tables(spark, users=[(5, "A"), (6, "B"), (7, "C"), (8, "D")],
                book_instances=[(1, 1, 1, "C")], book_loans=feed)
@@ -111,7 +119,7 @@ def test_continuing_from_prior_loans_equals_one_run(spark, small):
     assert bag_difference(both, whole) == ""
 
 
-def test_member_holding_most_rows(spark):
+def test_member_holding_most_rows(spark, way):
     # One member sends most of the feed, many rows per loan date, some reusing loan ids
     # and some due long after; another member shares a few of those ids. Rows arrive in
     # loan-date order except every seventh, which arrives a few days late.
