@@ -7,240 +7,98 @@ DataFrame; jobs that write also write before returning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.plans import (admission, circulation, described, editions, estimates, forecast, lending,
                              maintenance, privacy, publishing, quality, reports, returns, search, suggestions)
 from shelfmark.session import scratch_path
-from shelfmark.sources.catalog import load_tables, table_glob
+from shelfmark.sources.catalog import Tables, load_tables, table_glob
 from shelfmark.streaming import copies, loans as streams
 
 
-def author_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.author_profiles(load_tables(spark, root))
-
-
-def science_book_authors(spark: SparkSession, root: str) -> DataFrame:
-    return reports.science_book_authors(load_tables(spark, root))
-
-
-def december_book_loans(spark: SparkSession, root: str) -> DataFrame:
-    return reports.december_book_loans(load_tables(spark, root))
-
-
-def top_libraries_by_copies(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_libraries_by_copies(load_tables(spark, root))
-
-
-def readers_per_title(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readers_per_title(load_tables(spark, root))
-
-
-def active_borrowers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.active_borrowers(load_tables(spark, root))
-
-
-def authors_published_2019_2022(spark: SparkSession, root: str) -> DataFrame:
-    return reports.authors_published_between(load_tables(spark, root))
-
-
-def art_books_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.art_books_by_country(load_tables(spark, root))
-
-
-def author_genre_loans(spark: SparkSession, root: str) -> DataFrame:
-    return reports.author_genre_loans(load_tables(spark, root))
-
-
-def member_debts_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return reports.member_debts_by_name(load_tables(spark, root))
-
-
-def first_book_per_author(spark: SparkSession, root: str) -> DataFrame:
-    return reports.first_book_per_author(load_tables(spark, root))
-
-
-def second_book_per_author(spark: SparkSession, root: str) -> DataFrame:
-    return reports.second_book_per_author(load_tables(spark, root))
-
-
-def titles_with_active_loans(spark: SparkSession, root: str) -> DataFrame:
-    return reports.titles_with_active_loans(load_tables(spark, root))
-
-
-def avg_loans_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_loans_by_country(load_tables(spark, root))
-
-
-def richest_authors(spark: SparkSession, root: str) -> DataFrame:
-    return reports.richest_authors(load_tables(spark, root))
-
-
-def missing_required_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.missing_required_values(load_tables(spark, root))
-
-
-def overlong_text_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.overlong_text_values(load_tables(spark, root))
-
-
-def duplicate_loan_ids(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_loan_ids(load_tables(spark, root))
-
-
-def orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_references(load_tables(spark, root))
-
-
-def invalid_gender_names(spark: SparkSession, root: str) -> DataFrame:
-    return quality.invalid_gender_names(load_tables(spark, root))
-
-
-def invalid_book_types(spark: SparkSession, root: str) -> DataFrame:
-    return quality.invalid_book_types(load_tables(spark, root))
-
-
-def invalid_authorship_roles(spark: SparkSession, root: str) -> DataFrame:
-    return quality.invalid_authorship_roles(load_tables(spark, root))
-
-
-def loan_date_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.loan_date_violations(load_tables(spark, root))
-
-
-def loan_limit_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.loan_limit_violations(load_tables(spark, root))
-
-
-def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_quality_summary(load_tables(spark, root))
-
-
-def science_book_main_authors(spark: SparkSession, root: str) -> DataFrame:
-    return described.science_book_main_authors(load_tables(spark, root))
-
-
-def december_book_loans_exact(spark: SparkSession, root: str) -> DataFrame:
-    return described.december_book_loans_exact(load_tables(spark, root))
-
-
-def art_books_by_country_authors(spark: SparkSession, root: str) -> DataFrame:
-    return described.art_books_by_country_authors(load_tables(spark, root))
-
-
-def member_late_fees(spark: SparkSession, root: str) -> DataFrame:
-    return described.member_late_fees(load_tables(spark, root))
-
-
-def second_book_per_country(spark: SparkSession, root: str) -> DataFrame:
-    return described.second_book_per_country(load_tables(spark, root))
-
-
-def avg_loans_per_copy_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return described.avg_loans_per_copy_by_country(load_tables(spark, root))
-
-
-def author_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return described.author_cohorts(load_tables(spark, root))
-
-
-def richest_authors_numeric(spark: SparkSession, root: str) -> DataFrame:
-    return described.richest_authors_numeric(load_tables(spark, root))
-
-
-def library_circulation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.library_circulation_summary(load_tables(spark, root))
+def over_tables(report: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that computes ``report`` from the tables in a folder."""
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return report(load_tables(spark, root))
+
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
+
+
+author_profiles = over_tables(reports.author_profiles)
+science_book_authors = over_tables(reports.science_book_authors)
+december_book_loans = over_tables(reports.december_book_loans)
+top_libraries_by_copies = over_tables(reports.top_libraries_by_copies)
+readers_per_title = over_tables(reports.readers_per_title)
+active_borrowers = over_tables(reports.active_borrowers)
+authors_published_2019_2022 = over_tables(reports.authors_published_between)
+art_books_by_country = over_tables(reports.art_books_by_country)
+author_genre_loans = over_tables(reports.author_genre_loans)
+member_debts_by_name = over_tables(reports.member_debts_by_name)
+first_book_per_author = over_tables(reports.first_book_per_author)
+second_book_per_author = over_tables(reports.second_book_per_author)
+titles_with_active_loans = over_tables(reports.titles_with_active_loans)
+avg_loans_by_country = over_tables(reports.avg_loans_by_country)
+richest_authors = over_tables(reports.richest_authors)
+missing_required_values = over_tables(quality.missing_required_values)
+overlong_text_values = over_tables(quality.overlong_text_values)
+duplicate_loan_ids = over_tables(quality.duplicate_loan_ids)
+orphan_references = over_tables(quality.orphan_references)
+invalid_gender_names = over_tables(quality.invalid_gender_names)
+invalid_book_types = over_tables(quality.invalid_book_types)
+invalid_authorship_roles = over_tables(quality.invalid_authorship_roles)
+loan_date_violations = over_tables(quality.loan_date_violations)
+loan_limit_violations = over_tables(quality.loan_limit_violations)
+data_quality_summary = over_tables(quality.data_quality_summary)
+science_book_main_authors = over_tables(described.science_book_main_authors)
+december_book_loans_exact = over_tables(described.december_book_loans_exact)
+art_books_by_country_authors = over_tables(described.art_books_by_country_authors)
+member_late_fees = over_tables(described.member_late_fees)
+second_book_per_country = over_tables(described.second_book_per_country)
+avg_loans_per_copy_by_country = over_tables(described.avg_loans_per_copy_by_country)
+author_cohorts = over_tables(described.author_cohorts)
+richest_authors_numeric = over_tables(described.richest_authors_numeric)
+library_circulation_summary = over_tables(circulation.library_circulation_summary)
+overdue_loan_details = over_tables(circulation.overdue_loan_details)
+copies_never_lent = over_tables(circulation.copies_never_lent)
+books_without_copies = over_tables(circulation.books_without_copies)
+members_without_loans = over_tables(circulation.members_without_loans)
+shared_country_names = over_tables(circulation.shared_country_names)
+namesake_members = over_tables(circulation.namesake_members)
+monthly_loans_by_library = over_tables(circulation.monthly_loans_by_library)
+top_titles_per_genre = over_tables(circulation.top_titles_per_genre)
+library_genre_mix = over_tables(circulation.library_genre_mix)
+author_catalogue_summary = over_tables(circulation.author_catalogue_summary)
+loans_by_author_country = over_tables(circulation.loans_by_author_country)
+loan_length_profile = over_tables(circulation.loan_length_profile)
+member_borrowing_summary = over_tables(circulation.member_borrowing_summary)
+fee_rate_calendar = over_tables(circulation.fee_rate_calendar)
+late_arriving_loans = over_tables(circulation.late_arriving_loans)
+library_outstanding_fees = over_tables(circulation.library_outstanding_fees)
+outstanding_fee_history = over_tables(circulation.outstanding_fee_history)
+approx_readers_per_title = over_tables(estimates.approx_readers_per_title)
+approx_loan_length_quantiles = over_tables(estimates.approx_loan_length_quantiles)
+approx_monthly_borrowers_per_library = over_tables(estimates.approx_monthly_borrowers_per_library)
+reading_material_flags = over_tables(lending.reading_material_flags)
+late_fee_rates = over_tables(lending.late_fee_rates)
+loan_receipts = over_tables(lending.loan_receipts)
+concurrent_loan_limit = over_tables(admission.concurrent_loan_limit)
+member_overdue_aging = over_tables(returns.member_overdue_aging)
+copy_turnover_by_genre = over_tables(returns.copy_turnover_by_genre)
+library_opening_hours_check = over_tables(returns.library_opening_hours_check)
+shelf_availability = over_tables(returns.shelf_availability)
+also_borrowed_books = over_tables(suggestions.also_borrowed_books)
+purchase_suggestions = over_tables(suggestions.purchase_suggestions)
+group_editions = over_tables(editions.group_editions)
+forecast_branch_loans = over_tables(forecast.forecast_branch_loans)
 
 
-def overdue_loan_details(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.overdue_loan_details(load_tables(spark, root))
-
-
-def copies_never_lent(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.copies_never_lent(load_tables(spark, root))
-
-
-def books_without_copies(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.books_without_copies(load_tables(spark, root))
-
-
-def members_without_loans(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.members_without_loans(load_tables(spark, root))
-
-
-def shared_country_names(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.shared_country_names(load_tables(spark, root))
-
-
-def namesake_members(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.namesake_members(load_tables(spark, root))
-
-
-def monthly_loans_by_library(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.monthly_loans_by_library(load_tables(spark, root))
-
-
-def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.top_titles_per_genre(load_tables(spark, root))
-
-
-def library_genre_mix(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.library_genre_mix(load_tables(spark, root))
-
-
-def author_catalogue_summary(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.author_catalogue_summary(load_tables(spark, root))
-
-
-def loans_by_author_country(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.loans_by_author_country(load_tables(spark, root))
-
-
-def loan_length_profile(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.loan_length_profile(load_tables(spark, root))
-
-
-def member_borrowing_summary(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.member_borrowing_summary(load_tables(spark, root))
-
-
-def fee_rate_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.fee_rate_calendar(load_tables(spark, root))
-
-
-def late_arriving_loans(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.late_arriving_loans(load_tables(spark, root))
-
-
-def library_outstanding_fees(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.library_outstanding_fees(load_tables(spark, root))
-
-
-def outstanding_fee_history(spark: SparkSession, root: str) -> DataFrame:
-    return circulation.outstanding_fee_history(load_tables(spark, root))
-
-
-def approx_readers_per_title(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_readers_per_title(load_tables(spark, root))
-
-
-def approx_loan_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_loan_length_quantiles(load_tables(spark, root))
-
-
-def approx_monthly_borrowers_per_library(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_monthly_borrowers_per_library(load_tables(spark, root))
-
-
-def reading_material_flags(spark: SparkSession, root: str) -> DataFrame:
-    return lending.reading_material_flags(load_tables(spark, root))
-
-
-def late_fee_rates(spark: SparkSession, root: str) -> DataFrame:
-    return lending.late_fee_rates(load_tables(spark, root))
-
+# ---------------------------------------------------------------------------
+# Jobs that write. Each writes under a fresh folder in the session's shared
+# checkpoint location and returns what it wrote.
 
 def borrow_books(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "borrow-books")
@@ -248,54 +106,10 @@ def borrow_books(spark: SparkSession, root: str) -> DataFrame:
                                     os.path.join(base, "rejected"))
 
 
-def loan_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return lending.loan_receipts(load_tables(spark, root))
-
-
-def concurrent_loan_limit(spark: SparkSession, root: str) -> DataFrame:
-    return admission.concurrent_loan_limit(load_tables(spark, root))
-
-
-def member_overdue_aging(spark: SparkSession, root: str) -> DataFrame:
-    return returns.member_overdue_aging(load_tables(spark, root))
-
-
-def copy_turnover_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return returns.copy_turnover_by_genre(load_tables(spark, root))
-
-
-def library_opening_hours_check(spark: SparkSession, root: str) -> DataFrame:
-    return returns.library_opening_hours_check(load_tables(spark, root))
-
-
-def shelf_availability(spark: SparkSession, root: str) -> DataFrame:
-    return returns.shelf_availability(load_tables(spark, root))
-
-
-def also_borrowed_books(spark: SparkSession, root: str) -> DataFrame:
-    return suggestions.also_borrowed_books(load_tables(spark, root))
-
-
-def purchase_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    return suggestions.purchase_suggestions(load_tables(spark, root))
-
-
 def move_due_dates_off_closures(spark: SparkSession, root: str) -> DataFrame:
     return returns.move_due_dates(load_tables(spark, root), scratch_path(spark, "loans-due-on-open-days"))
 
 
-def group_editions(spark: SparkSession, root: str) -> DataFrame:
-    return editions.group_editions(load_tables(spark, root))
-
-
-def forecast_branch_loans(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_branch_loans(load_tables(spark, root))
-
-
-# ---------------------------------------------------------------------------
-# Jobs that write. Each writes under a fresh folder in the session's shared
-# checkpoint location and returns what it wrote.
-
 def admit_loans(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "admit-loans")
     t = load_tables(spark, root)
