@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.batches import batch_folder, latest_batch, read_batches, require_own_batches
 from shelfmark.sources.catalog import Tables
-from shelfmark.streaming.loans import read_stream
+from shelfmark.streaming.loans import BATCH_BYTES, read_stream, start
 
 COPY_STATUS_SQL = """
 WITH last AS (
@@ -53,7 +53,8 @@ def _merged(before: DataFrame, news: DataFrame) -> DataFrame:
                     F.coalesce("new_return", F.when(F.col("same"), F.col("returned_on"))).alias("returned_on")))
 
 
-def copy_status_stream(spark: SparkSession, loans: str, returns: str, output: str, checkpoint: str) -> StreamingQuery:
+def copy_status_stream(spark: SparkSession, loans: str, returns: str, output: str, checkpoint: str,
+                       batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Keep the last loan of every lent copy, and its return, in the table at ``output``.
 
     The state store holds one row per copy and one per loan id, whatever order rows
@@ -64,9 +65,9 @@ def copy_status_stream(spark: SparkSession, loans: str, returns: str, output: st
     """
     require_own_batches(spark, output, checkpoint)
     last = F.struct("loan_date", "received_at", "loan_id")
-    lent = (read_stream(spark, "book_loans", loans)
+    lent = (read_stream(spark, "book_loans", loans, batch_bytes)
             .select(F.explode(F.array(_news("copy", "instance_id", last=last), _news("loan", "loan_id"))).alias("news")))
-    back = (read_stream(spark, "loan_returns", returns)
+    back = (read_stream(spark, "loan_returns", returns, batch_bytes)
             .select(_news("loan", "loan_id", returned_on=F.col("returned_on")).alias("news")))
     news = (lent.unionByName(back).select("news.*").filter(F.col("key").isNotNull())
             .groupBy("kind", "key").agg(F.max("last").alias("last"), F.min("returned_on").alias("returned_on")))
@@ -77,8 +78,7 @@ def copy_status_stream(spark: SparkSession, loans: str, returns: str, output: st
         _merged(before, batch).write.mode("overwrite").parquet(batch_folder(output, batch_id))
         batch.unpersist()
 
-    return (news.writeStream.outputMode("update").foreachBatch(update)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(news.writeStream.outputMode("update").foreachBatch(update), spark, checkpoint)
 
 
 def read_copy_status(t: Tables, output: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql.window import Window
 from shelfmark.oracle import bag_difference
 from shelfmark.plans import admission, lending, quality
 from shelfmark.sources.catalog import load_tables, read_table
-from shelfmark.streaming import loans as streams
+from shelfmark.streaming import copies, loans as streams
 
 PARTS = 4
+ONE_FILE = 1    # bytes: every file makes a micro-batch of its own
 
 
 def _split(df, order, folder):
@@ -62,9 +63,9 @@ def test_admission_stream_equals_batch_and_survives_restart(spark, t, scratch):
     out, ck = os.path.join(scratch, "loans"), os.path.join(scratch, "ck")
     quarantine = os.path.join(scratch, "quarantine")
     feed = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER, upto=2)
-    streams.run_to_end(streams.admit_loans_stream(spark, feed, t, out, quarantine, ck))
+    streams.run_to_end(streams.admit_loans_stream(spark, feed, t, out, quarantine, ck, batch_bytes=ONE_FILE))
     feed = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER, upto=PARTS)
-    streams.run_to_end(streams.admit_loans_stream(spark, feed, t, out, quarantine, ck))
+    streams.run_to_end(streams.admit_loans_stream(spark, feed, t, out, quarantine, ck, batch_bytes=ONE_FILE))
     got = [tuple(r) for r in streams.read_loan_table(spark, out).collect()]
     batch = admission.admit_loans(t).filter("accepted").select(*admission.LOAN_COLUMNS)
     assert bag_difference(got, [tuple(r) for r in batch.collect()]) == ""
@@ -84,7 +85,7 @@ def _forget_last_commit(checkpoint):
 def test_dedup_stream_keeps_first_rows(spark, t, scratch):
     out, ck = os.path.join(scratch, "dedup"), os.path.join(scratch, "ck-dedup")
     feed = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER)
-    streams.run_to_end(streams.dedup_loan_feed_stream(spark, feed, out, ck))
+    streams.run_to_end(streams.dedup_loan_feed_stream(spark, feed, out, ck, batch_bytes=ONE_FILE))
     got = [tuple(r) for r in streams.read_first_loans(spark, out).collect()]
     repeats = [tuple(r) for r in quality.duplicate_loan_ids(t).collect()]
     everything = [tuple(r) for r in t.book_loans.collect()]
@@ -92,7 +93,7 @@ def test_dedup_stream_keeps_first_rows(spark, t, scratch):
     assert bag_difference(got, expected) == ""
     # Replaying the last batch (its commit removed) writes nothing twice.
     _forget_last_commit(ck)
-    streams.run_to_end(streams.dedup_loan_feed_stream(spark, feed, out, ck))
+    streams.run_to_end(streams.dedup_loan_feed_stream(spark, feed, out, ck, batch_bytes=ONE_FILE))
     again = [tuple(r) for r in streams.read_first_loans(spark, out).collect()]
     assert bag_difference(again, expected) == ""
 
@@ -100,7 +101,7 @@ def test_dedup_stream_keeps_first_rows(spark, t, scratch):
 def test_daily_counts_stream_equals_batch(spark, t, scratch):
     out, ck = os.path.join(scratch, "daily"), os.path.join(scratch, "ck-daily")
     feed = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER)
-    streams.run_to_end(streams.daily_loans_per_library_stream(spark, feed, t, out, ck))
+    streams.run_to_end(streams.daily_loans_per_library_stream(spark, feed, t, out, ck, batch_bytes=ONE_FILE))
     got = [tuple(r) for r in streams.read_daily_loans(spark, out).collect()]
     copies = t.book_instances.select("instance_id", "library_id").filter("library_id IS NOT NULL")
     batch = (t.book_loans.join(copies, "instance_id").groupBy("library_id", "loan_date")
@@ -113,7 +114,7 @@ def test_borrow_stream_equals_batch_across_restart_and_replay(spark, t, scratch)
     order, expected = ["requested_at", "request_id"], [tuple(r) for r in lending.borrow_books(t).collect()]
     for upto in [2, PARTS, PARTS]:
         feed = _feed_dir(spark, scratch, "borrow_requests", order, upto=upto)
-        streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions, loans, ck))
+        streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions, loans, ck, batch_bytes=ONE_FILE))
         _forget_last_commit(ck)
     got = [tuple(r) for r in streams.read_decisions(spark, decisions).collect()]
     assert bag_difference(got, expected) == ""
@@ -127,3 +128,21 @@ def test_late_retries_are_ignored(spark, t, scratch):
         streams.run_to_end(streams.borrow_books_stream(spark, feed, t, decisions, os.path.join(scratch, "lent"), ck))
     got = [tuple(r) for r in streams.read_decisions(spark, decisions).collect()]
     assert bag_difference(got, [tuple(r) for r in lending.borrow_books(t).collect()]) == ""
+
+
+@pytest.mark.parametrize("name", ["admit_loans", "borrow_books", "copy_status", "dedup_loan_feed", "daily_loans"])
+def test_small_files_share_a_micro_batch(spark, t, scratch, name):
+    out, other, ck = (os.path.join(scratch, part) for part in ["out", "other", "ck"])
+    loans = _feed_dir(spark, scratch, "book_loans", LOAN_ORDER)
+    start = {
+        "admit_loans": lambda: streams.admit_loans_stream(spark, loans, t, out, other, ck),
+        "borrow_books": lambda: streams.borrow_books_stream(
+            spark, _feed_dir(spark, scratch, "borrow_requests", ["requested_at", "request_id"]), t, out, other, ck),
+        "copy_status": lambda: copies.copy_status_stream(
+            spark, loans, _feed_dir(spark, scratch, "loan_returns", ["loan_id", "returned_on"]), out, ck),
+        "dedup_loan_feed": lambda: streams.dedup_loan_feed_stream(spark, loans, out, ck),
+        "daily_loans": lambda: streams.daily_loans_per_library_stream(spark, loans, t, out, ck),
+    }[name]
+    streams.run_to_end(start())
+    with_rows = spark.read.parquet(out).select("batch_id").distinct().collect()
+    assert [row.batch_id for row in with_rows] == [0]
