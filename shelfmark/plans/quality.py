@@ -22,6 +22,8 @@ from shelfmark.sources.catalog import (ALLOWED_AUTHORSHIP_TYPES, ALLOWED_BOOK_TY
 
 LOAN_COLUMNS = ["loan_id", "instance_id", "user_id", "loan_date", "due_date", "received_at"]
 LOAN_LIMIT = 3
+# Keys of the referenced tables that are too large to be sent to every task.
+GROWING_KEYS = {"user_id", "author_id", "book_id", "instance_id"}
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -111,8 +113,14 @@ SELECT loan_id, instance_id, user_id, loan_date, due_date, received_at FROM (
 
 # --------------------------------------------------------------------------
 def orphans(child: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``col`` names no ``parent`` row; NULL passes."""
+    """Rows of ``child`` whose non-NULL ``col`` names no ``parent`` row; NULL passes.
+
+    Tables that grow with the library are hashed by key and the child's rows pass
+    by them unsorted, so a key that many rows name takes no more memory than others.
+    """
     keys = parent.select(F.col(parent_key).alias(col))
+    if parent_key in GROWING_KEYS:
+        keys = keys.hint("shuffle_hash")
     return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 

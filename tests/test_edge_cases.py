@@ -207,3 +207,13 @@ def test_later_key_repeats_keeps_the_first(spark):
     df = spark.createDataFrame([(1, 3), (1, 1), (1, 2), (2, 5)], "k long, at long")
     got = sorted(tuple(r) for r in quality.later_key_repeats(df, "k", F.col("at")).collect())
     assert got == [(1, 2), (1, 3)]
+
+
+def test_references_to_a_large_table_are_checked_without_sorting_the_rows(spark):
+    """Many rows may name one member; sorting them for the join would take one task's memory."""
+    loans = [(n, None, 1 if n < 9 else 7, None, None, None) for n in range(1, 10)]
+    t = tables(spark, users=[(1, "Reading room")], book_loans=loans)
+    found = quality.orphans(t.book_loans, "user_id", t.users, "user_id")
+    assert [row.loan_id for row in found.collect()] == [9]
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
