@@ -234,14 +234,17 @@ def _write_decisions(decisions: DataFrame, loan_table: str, rejected_path: str)
 def _open_loans(days: DataFrame, loans: DataFrame) -> DataFrame:
     """``days`` (user_id, loan_date, wanted) with ``loans``, how many loans the member has open that day.
 
-    Loans are reduced to changes per member and day, so the running count
-    sees at most one row for each day of the calendar.
+    Loans with the same member and dates are counted before anything else, and
+    then reduced to changes per member and day. So a shared account counts as
+    many rows as the calendar has days, however many loans it has.
     """
     held = (loans.filter(F.col("loan_date") <= F.col("due_date"))
-            .join(days.select("user_id").distinct(), "user_id", "left_semi"))
-    change = lambda day, n: F.struct(day.alias("loan_date"), F.lit(n).alias("change"))
+            .groupBy("user_id", "loan_date", "due_date").agg(F.count(F.lit(1)).alias("n"))
+            # An inner join: Spark would move a semi-join before the count.
+            .join(days.select("user_id").distinct(), "user_id"))
+    change = lambda day, n: F.struct(day.alias("loan_date"), n.alias("change"))
     changes = (held.select("user_id", F.explode(F.array(
-                   change(F.col("loan_date"), 1), change(F.date_add("due_date", 1), -1))).alias("at"))
+                   change(F.col("loan_date"), F.col("n")), change(F.date_add("due_date", 1), -F.col("n")))).alias("at"))
                .groupBy("user_id", "at.loan_date").agg(F.sum("at.change").alias("change")))
     so_far = Window.partitionBy("user_id").orderBy("loan_date")
     return (changes.join(days, ["user_id", "loan_date"], "full")

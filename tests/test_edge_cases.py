@@ -217,3 +217,14 @@ def test_references_to_a_large_table_are_checked_without_sorting_the_rows(spark)
     assert [row.loan_id for row in found.collect()] == [9]
     assert "ShuffledHashJoin" in found._jdf.queryExecution().toString()
     assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+
+
+def test_loans_of_a_shared_account_are_counted_before_they_are_joined(spark):
+    """However many loans the account has, no more rows than dates reach the task that joins its requests."""
+    loans = tables(spark, book_loans=[loan(n, 1, 1, "2023-01-02", "2023-01-09") for n in range(50)]).book_loans
+    days = spark.createDataFrame([(1, D("2023-01-05"), 2), (1, D("2023-01-10"), 1), (2, D("2023-01-05"), 1)],
+                                 "user_id long, loan_date date, wanted int")
+    found = lending._open_loans(days, loans)
+    assert {(r.user_id, str(r.loan_date), r.loans) for r in found.collect()} == {
+        (1, "2023-01-05", 50), (1, "2023-01-10", 0), (2, "2023-01-05", 0)}
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
