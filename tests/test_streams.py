@@ -146,3 +146,22 @@ def test_small_files_share_a_micro_batch(spark, t, scratch, name):
     streams.run_to_end(start())
     with_rows = spark.read.parquet(out).select("batch_id").distinct().collect()
     assert [row.batch_id for row in with_rows] == [0]
+
+
+@pytest.mark.parametrize("name", ["borrow_books"])
+def test_a_micro_batch_goes_through_the_state_once(spark, t, scratch, name):
+    out, other, ck = (os.path.join(scratch, part) for part in ["out", "other", "ck"])
+    if name == "borrow_books":
+        query = streams.borrow_books_stream(
+            spark, _feed_dir(spark, scratch, "borrow_requests", ["requested_at", "request_id"]), t, out, other, ck)
+        keys = t.borrow_requests.select("request_id").distinct().count()
+    else:
+        returns = read_table(spark, ROOT[0], "loan_returns")
+        query = copies.copy_status_stream(
+            spark, _feed_dir(spark, scratch, "book_loans", LOAN_ORDER),
+            _feed_dir(spark, scratch, "loan_returns", ["loan_id", "returned_on"]), out, ck)
+        keys = (t.book_loans.select("instance_id").dropna().distinct().count()
+                + t.book_loans.select("loan_id").union(returns.select("loan_id")).dropna().distinct().count())
+    streams.run_to_end(query)
+    updated = [batch["stateOperators"][0]["numRowsUpdated"] for batch in query.recentProgress if batch["stateOperators"]]
+    assert sum(updated) == keys
