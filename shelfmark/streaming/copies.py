@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.batches import batch_folder, latest_batch, read_batches, require_own_batches
 from shelfmark.sources.catalog import Tables
+from shelfmark.sources.steps import written
 from shelfmark.streaming.loans import BATCH_BYTES, read_stream, start
 
 COPY_STATUS_SQL = """
@@ -74,9 +75,7 @@ def copy_status_stream(spark: SparkSession, loans: str, returns: str, output: st
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = read_batches(spark, output, _STATUS, before=batch_id, after=batch_id - 2)
-        batch.persist()
-        _merged(before, batch).write.mode("overwrite").parquet(batch_folder(output, batch_id))
-        batch.unpersist()
+        _merged(before, written(batch)).write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     return start(news.writeStream.outputMode("update").foreachBatch(update), spark, checkpoint)
 

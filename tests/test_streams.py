@@ -148,7 +148,7 @@ def test_small_files_share_a_micro_batch(spark, t, scratch, name):
     assert [row.batch_id for row in with_rows] == [0]
 
 
-@pytest.mark.parametrize("name", ["borrow_books"])
+@pytest.mark.parametrize("name", ["borrow_books", "copy_status"])
 def test_a_micro_batch_goes_through_the_state_once(spark, t, scratch, name):
     out, other, ck = (os.path.join(scratch, part) for part in ["out", "other", "ck"])
     if name == "borrow_books":
