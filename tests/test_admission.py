@@ -54,6 +54,30 @@ def test_open_loan_limit_matches_model(small):
     assert bag_difference(got, models.concurrent_rejections(rows)) == ""
 
 
+def test_busy_members_match_model(small, way, monkeypatch):
+    # Every member counts as busy, so the fold gets only a few of their loans per loan date.
+    monkeypatch.setattr(rounds, "BUSY_ROWS", 0)
+    rows, copies, users = _inputs(small)
+    got = [tuple(r) for r in admission.admit_loans_concurrent(small).collect()]
+    assert bag_difference(got, models.admit(rows, copies, users, concurrent=True)) == ""
+
+
+@pytest.mark.parametrize("job", [admission.admit_loans_concurrent])
+def test_whole_loans_are_not_regrouped_by_loan_id(spark, small, job, capsys):
+    # Loan ids are compared beforehand, on rows that share one; the feed with all its columns stays out of it.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        job(small).explain()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(" in plan and "hashpartitioning(loan_id" not in plan
+
+
 def _loan(loan_id, user, lent, due, minute, instance=1):
     return (loan_id, instance, user, D(lent) if lent else None, D(due) if due else None,
             dt.datetime(2023, 1, 1, 0, minute))
