@@ -62,7 +62,7 @@ def test_busy_members_match_model(small, way, monkeypatch):
     assert bag_difference(got, models.admit(rows, copies, users, concurrent=True)) == ""
 
 
-@pytest.mark.parametrize("job", [admission.admit_loans_concurrent])
+@pytest.mark.parametrize("job", [admission.admit_loans, admission.admit_loans_concurrent])
 def test_whole_loans_are_not_regrouped_by_loan_id(spark, small, job, capsys):
     # Loan ids are compared beforehand, on rows that share one; the feed with all its columns stays out of it.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
