@@ -114,7 +114,7 @@ def with_prior_loans(feed: DataFrame, prior: DataFrame | None) -> DataFrame:
                 .unionByName(prior.join(feed.select("loan_id").distinct(), "loan_id",
                                         "left_semi"))
                 .distinct())
-    return rows.unionByName(relevant.withColumn("_prior", F.lit(True)))
+    return rows.unionByName(written(relevant).withColumn("_prior", F.lit(True)))
 
 
 def _mark_prior(flagged: DataFrame) -> DataFrame:
