@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.window import Window
 
 from shelfmark.oracle import bag_difference
 from shelfmark.plans import admission, lending, quality
-from shelfmark.sources.catalog import load_tables, read_table
+from shelfmark.sources.catalog import feed_schema, load_tables, read_table
 from shelfmark.streaming import copies, loans as streams
 
 PARTS = 4
@@ -109,6 +110,25 @@ def test_daily_counts_stream_equals_batch(spark, t, scratch):
     assert bag_difference(got, [tuple(r) for r in batch.collect()]) == ""
 
 
+def test_daily_counts_keep_days_together_in_the_state(spark, scratch):
+    feed, out, ck = (os.path.join(scratch, part) for part in ["feed", "out", "ck"])
+    first = date(1969, 12, 20)    # also days before 1970
+    days = [first + timedelta(days=i) for i in range(32)] + [None]
+    rows = [(n, 1, None, day, None, None) for n, day in enumerate(days * 2)]
+    stored = feed_schema("book_loans")
+    instances = spark.createDataFrame([(1, 1, 5, "a")], feed_schema("book_instances"))
+    t = load_tables(spark, scratch, book_instances=instances)
+    updated = 0
+    for part in [rows, rows[:1]]:    # the second one is late
+        spark.createDataFrame(part, stored).coalesce(1).write.mode("append").parquet(feed)
+        query = streams.daily_loans_per_library_stream(spark, feed, t, out, ck)
+        streams.run_to_end(query)
+        updated += sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
+    got = {(r.library_id, r.loan_date): r.loans for r in streams.read_daily_loans(spark, out).collect()}
+    assert got == {(5, day): 3 if day == first else 2 for day in days}
+    assert updated <= len(days) / 4
+
+
 def test_borrow_stream_equals_batch_across_restart_and_replay(spark, t, scratch):
     decisions, loans, ck = (os.path.join(scratch, name) for name in ["decisions", "borrowed", "ck-borrow"])
     order, expected = ["requested_at", "request_id"], [tuple(r) for r in lending.borrow_books(t).collect()]
