@@ -206,8 +206,13 @@ def group_columns(user_col: str = "user_id") -> list:
 
 
 def mark_shared_loan_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``shared``: whether another of them carries the same loan id."""
-    ids = written(rows.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n"))
+    """``rows`` with ``shared``: whether another of them carries the same loan id.
+
+    Nearly every id is new, so that counting them before the shuffle only fills
+    memory; an explicit partition count keeps adaptive execution from merging them.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = written(rows.select("loan_id").repartition(n, "loan_id").groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("loan_id"))
     return (rows.join(ids.withColumn("shared", F.lit(True)), "loan_id", "left")
             .withColumn("shared", F.coalesce("shared", F.lit(False))))

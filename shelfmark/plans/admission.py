@@ -41,39 +41,47 @@ def _unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
                    .join(parent.select(key), key, "left_anti"))
 
 
-def flag_order_independent_rules(feed: DataFrame, t: Tables) -> DataFrame:
-    """Feed rows with the rules that ignore earlier rows."""
-    copies = _unknown(feed, t.book_instances, "instance_id").withColumn("_no_copy", F.lit(True))
-    users = _unknown(feed, t.users, "user_id").withColumn("_no_user", F.lit(True))
+def flag_unknown(feed: DataFrame, t: Tables) -> DataFrame:
+    """Feed rows with the rules that look at other tables: whether their copy or their member has no row."""
+    copies = _unknown(feed, t.book_instances, "instance_id").withColumn("unknown_instance", F.lit(True))
+    users = _unknown(feed, t.users, "user_id").withColumn("unknown_user", F.lit(True))
     extra = [c for c in feed.columns if c == "_prior"]
-    rows = feed.select(*LOAN_COLUMNS, *extra)
-    return (rows.join(copies, "instance_id", "left").join(users, "user_id", "left")
-            .withColumn("due_before", F.coalesce(F.col("due_date") < F.col("loan_date"),
-                                                 F.lit(False)))
-            .withColumn("missing", F.col("loan_date").isNull() | F.col("due_date").isNull())
-            .withColumn("unknown_instance", F.col("_no_copy").isNotNull())
-            .withColumn("unknown_user", F.col("_no_user").isNotNull())
-            .withColumn("candidate", ~(F.col("due_before") | F.col("missing")
-                                       | F.col("unknown_instance") | F.col("unknown_user")))
-            .drop("_no_copy", "_no_user"))
+    return (feed.select(*LOAN_COLUMNS, *extra).join(copies, "instance_id", "left").join(users, "user_id", "left")
+            .fillna(False, ["unknown_instance", "unknown_user"]))
 
 
-def in_arrival_order(flagged: DataFrame) -> DataFrame:
-    """Write flagged rows in arrival order, numbered by it; earlier accepted loans come first.
+def in_arrival_order(rows: DataFrame) -> DataFrame:
+    """Write rows in arrival order, numbered by it; earlier accepted loans come first.
 
     The number is row id and arrival key in one: it grows with the partition,
     and within it with the row. So the feed is put in order once, and all later
     steps compare, sort and join by one number.
     """
-    order = [F.struct(*([~F.col("_prior")] if "_prior" in flagged.columns else []),
-                      nulls_first_key(flagged, LOAN_ARRIVAL_COLUMNS, None))]
-    return written(flagged.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.col(c).asc_nulls_first() for c in LOAN_ARRIVAL_COLUMNS]
+    if "_prior" in rows.columns:
+        # The time leads, as it tells nearly all rows apart; earlier loans go before the feed by having none.
+        order = [F.when(~F.col("_prior"), F.col("received_at")).asc_nulls_first(), F.col("_prior").desc(), *order]
+    return written(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
-def _reason(limited: F.Column, taken_before: F.Column) -> F.Column:
+def flag_order_independent_rules(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`flag_unknown` with all rules that ignore earlier rows.
+
+    Earlier accepted loans pass them, as they did then.
+    """
+    judged = ~F.col("_prior") if "_prior" in rows.columns else F.lit(True)
+    return (rows.withColumn("due_before", judged & F.coalesce(F.col("due_date") < F.col("loan_date"), F.lit(False)))
+            .withColumn("missing", judged & (F.col("loan_date").isNull() | F.col("due_date").isNull()))
+            .withColumn("unknown_instance", judged & F.col("unknown_instance"))
+            .withColumn("unknown_user", judged & F.col("unknown_user"))
+            .withColumn("candidate", ~(F.col("due_before") | F.col("missing")
+                                       | F.col("unknown_instance") | F.col("unknown_user"))))
+
+
+def _other_reason(taken_before: F.Column) -> F.Column:
+    """The first rule that a row breaks, the limit aside."""
     return (F.when(F.col("due_before"), F.lit("due_before_loan"))
-            .when(limited, F.lit("loan_limit"))
             .when(F.col("missing"), F.lit("missing_value"))
             .when(taken_before, F.lit("duplicate_id"))
             .when(F.col("unknown_instance"), F.lit("unknown_instance"))
@@ -93,9 +101,12 @@ def _decide(flagged: DataFrame, marked: DataFrame, taken: DataFrame, limits: Dat
     late = written(marked.filter("shared").select(ROW_ID, "loan_id").join(taken, "loan_id")
                    .filter(F.col("_taken_at") < F.col(ROW_ID)).select(ROW_ID))
     rows = flagged.filter(~F.col("_prior")) if "_prior" in flagged.columns else flagged
-    rows = rows.join(late.withColumn("_late", F.lit(True)), ROW_ID, "left").join(limits, on, "left")
-    reason = _reason(F.coalesce(limited, F.lit(False)), F.col("_late").isNotNull())
-    return (rows.withColumn("reason", reason)
+    rows = (rows.join(late.withColumn("_late", F.lit(True)), ROW_ID, "left")
+            .select(*LOAN_COLUMNS, ROW_ID, _other_reason(F.col("_late").isNotNull()).alias("_other"))
+            .join(limits, on, "left"))
+    # Only a due date before the loan date comes before the limit.
+    over = F.coalesce(limited, F.lit(False)) & ~F.col("_other").eqNullSafe("due_before_loan")
+    return (rows.withColumn("reason", F.when(over, F.lit("loan_limit")).otherwise(F.col("_other")))
             .select(*LOAN_COLUMNS, F.col("reason").isNull().alias("accepted"), "reason"))
 
 
@@ -117,15 +128,6 @@ def with_prior_loans(feed: DataFrame, prior: DataFrame | None) -> DataFrame:
     return rows.unionByName(written(relevant).withColumn("_prior", F.lit(True)))
 
 
-def _mark_prior(flagged: DataFrame) -> DataFrame:
-    """Earlier accepted loans pass every order-independent rule, as they did then."""
-    flags = ["due_before", "missing", "unknown_instance", "unknown_user"]
-    out = flagged
-    for f in flags:
-        out = out.withColumn(f, F.col(f) & ~F.col("_prior"))
-    return out.withColumn("candidate", F.col("candidate") | F.col("_prior"))
-
-
 def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = None,
                 prior: DataFrame | None = None) -> DataFrame:
     """One decision per feed row, repeats included, under the lifetime limit.
@@ -134,16 +136,17 @@ def admit_loans(t: Tables, limit: int = LOAN_LIMIT, feed: DataFrame | None = Non
     extended); decisions then continue from it.
     """
     rows = with_prior_loans(t.book_loans if feed is None else feed, prior)
-    flagged = in_arrival_order(_mark_prior(flag_order_independent_rules(rows, t)))
+    flagged = flag_order_independent_rules(in_arrival_order(flag_unknown(rows, t)))
     marked = _with_shared(flagged)
     full_at, taken = decide_lifetime(marked.filter("candidate").select(ROW_ID, "user_id", "loan_id", "shared"), limit)
-    return _decide(flagged, marked, taken, full_at, "user_id", F.col(ROW_ID) > F.col("_full_at"))
+    # A row per member at most: with these hashed, a busy member's loans are not sorted, which would spill.
+    return _decide(flagged, marked, taken, full_at.hint("shuffle_hash"), "user_id", F.col(ROW_ID) > F.col("_full_at"))
 
 
 def admit_loans_concurrent(t: Tables, limit: int = LOAN_LIMIT,
                            feed: DataFrame | None = None) -> DataFrame:
     """One decision per feed row, repeats included, limiting loans open at once."""
-    flagged = in_arrival_order(flag_order_independent_rules(t.book_loans if feed is None else feed, t))
+    flagged = flag_order_independent_rules(in_arrival_order(flag_unknown(t.book_loans if feed is None else feed, t)))
     marked = _with_shared(flagged)
     # The limit comes before a missing due date, which needs no look at loan ids.
     undated = (flagged.filter(F.col("loan_date").isNotNull() & F.col("due_date").isNull())

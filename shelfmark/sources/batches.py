@@ -27,7 +27,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # Spark plans no work for joins with a frame that it knows to be empty.
+        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
     if before is not None:
         df = df.filter(F.col(BATCH) < before)
     if after is not None:

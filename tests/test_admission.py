@@ -12,7 +12,8 @@ from builders import tables
 from shelfmark.operators import admission as rounds
 from shelfmark.oracle import bag_difference
 from shelfmark.plans import admission
-from shelfmark.sources.catalog import load_tables
+from shelfmark.sources.batches import read_batches
+from shelfmark.sources.catalog import feed_schema, load_tables
 
 D = dt.date.fromisoformat
 
@@ -129,6 +130,19 @@ def test_lifetime_and_open_limits_differ_on_expired_loans(spark):
     assert admission.concurrent_loan_limit(t).collect() == []
 
 
+def test_whole_loans_are_not_sorted_by_member(small, capsys):
+    admission.admit_loans(small).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [user_id" in plan and "SortMergeJoin [user_id" not in plan
+
+
+def test_an_empty_loan_table_costs_no_search(spark, small, scratch, capsys):
+    prior = read_batches(spark, f"{scratch}/loans", feed_schema("book_loans"))
+    prior.join(small.book_loans, "loan_id", "left_semi").explain()
+    assert "Join" not in capsys.readouterr().out
+    assert prior.schema == feed_schema("book_loans") and prior.isEmpty()
+
+
 def test_continuing_from_prior_loans_equals_one_run(spark, small):
     rows = small.book_loans.orderBy("received_at", "loan_id").collect()
     half = len(rows) // 2
